@@ -42,7 +42,7 @@ def adjust_prices(
     w = series()
     p = F.coalesce(F.product(one_if_null(factor)).over(earlier(w)), F.lit(1.0))
     return df.withColumn("_adj", p).withColumns(
-        {k: F.col(k) / F.col("_adj") for k in cols if k in df.columns}
+        {k: safe_div(F.col(k), F.col("_adj")) for k in cols if k in df.columns}
     ).drop("_adj")
 
 
