@@ -70,10 +70,12 @@ def write_panel(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a bar panel partitioned by date, each date's file ordered by code.
 
     Date partitions let later jobs prune by day range; dynamic partition
-    overwrite replaces only the dates present in ``df``.
+    overwrite replaces only the dates present in ``df``. A range partitioning
+    on (date, code) splits a day's cross-section, which grows with the number
+    of securities, over several tasks instead of one task per date.
     """
     (
-        df.repartition("date")
+        df.repartitionByRange("date", "code")
         .sortWithinPartitions("date", "code")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
