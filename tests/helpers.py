@@ -54,8 +54,12 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys, rel=
     e = expected.sort_values(keys).reset_index(drop=True) if keys else expected.sort_values(list(expected.columns)).reset_index(drop=True)
     bad = []
     for col in a.columns:
+        # an integer column with nulls comes back as float NaN from one side
+        integral = any(str(f[col].dtype).lower().startswith(("int", "uint")) for f in (a, e))
         for i, (x, y) in enumerate(zip(a[col].tolist(), e[col].tolist())):
             x, y = _norm(x), _norm(y)
+            if integral:
+                x, y = (None if v == "nan" else v for v in (x, y))
             if x is None or (isinstance(x, float) and pd.isna(x)):
                 x = None
             if y is None or (isinstance(y, float) and pd.isna(y)):
