@@ -163,3 +163,66 @@ def weekday_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max_by("date", F.struct("received_at", "date")).alias("date"))
     )
     return ind.weekday_features(feed).select("row_id", "date", "weekday", *ind.WEEKDAY_FLAGS)
+
+
+def _recursive(spark: SparkSession, data_dir: str, kernel: str, cols, name: str = "stock_prices") -> DataFrame:
+    """One recursive indicator of :mod:`tickwise.operators.recursive` on zero-filled bars."""
+    from tickwise.operators import recursive as rc
+
+    k = rc.KERNELS[kernel]
+    panel = _series(spark, data_dir, cols, name=name)
+    return rc.run_kernels(panel, [k]).select("code", "date", *k.outputs)
+
+
+def ema_of_sma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential smoothing of the full-window mean of close for fourteen spans."""
+    return _recursive(spark, data_dir, "ema_of_sma", ("close",))
+
+
+def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wilder relative strength index of close, 14 bars, 0 to 100."""
+    return _recursive(spark, data_dir, "rsi_wilder", ("close",))
+
+
+def chande_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chande momentum oscillator of close with Wilder smoothing, 14 bars."""
+    return _recursive(spark, data_dir, "chande_momentum", ("close",))
+
+
+def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD line, signal and histogram of close, spans 12, 26 and 9."""
+    return _recursive(spark, data_dir, "macd", ("close",))
+
+
+def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wilder average true range, 14 bars."""
+    return _recursive(spark, data_dir, "average_true_range", ("high", "low", "close"))
+
+
+def normalized_atr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average true range as a percentage of close, 14 bars."""
+    return _recursive(spark, data_dir, "normalized_atr", ("high", "low", "close"))
+
+
+def directional_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plus and minus directional indicators with Wilder sums, 14 bars."""
+    return _recursive(spark, data_dir, "directional_indicators", ("high", "low", "close"))
+
+
+def adx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average directional index, 14 bars."""
+    return _recursive(spark, data_dir, "adx", ("high", "low", "close"))
+
+
+def parabolic_sar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop-and-reverse series with acceleration 0 and maximum 0."""
+    return _recursive(spark, data_dir, "parabolic_sar", ("high", "low"))
+
+
+def chaikin_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fast (3) minus slow (10) exponential average of the accumulation/distribution line."""
+    from tickwise.operators import recursive as rc
+
+    panel = _series(spark, data_dir, ("high", "low", "close", "volume"), name="secondary_prices")
+    k = rc.KERNELS["chaikin_oscillator"]
+    return rc.run_kernels(ind.ad_line(panel), [k]).select("code", "date", "adosc")
