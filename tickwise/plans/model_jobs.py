@@ -164,3 +164,133 @@ def train_per_security_models(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(path)
     test = frame.where(F.col("role") == "test").select("code", "date", *FEATURES)
     return lr.score_with_fallback(test, stored, FEATURES).select("code", "date", "prediction")
+
+
+def params_path(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/params/{name}"
+
+
+def _assembled(frame: DataFrame, features=FEATURES) -> DataFrame:
+    """Feature vectors built once (assembled and scaled on all rows of ``frame``) and persisted."""
+    from pyspark.ml import Pipeline
+
+    front = Pipeline(stages=lr._front(features)).fit(frame)
+    return front.transform(frame).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _pick_best(rows: list[tuple], score_at: int) -> list[tuple]:
+    """Mark the highest score; ties go to the smaller settings in their column order."""
+    best = max(range(len(rows)), key=lambda i: (rows[i][score_at], [-v for v in rows[i][:score_at]]))
+    return [r + (i == best,) for i, r in enumerate(rows)]
+
+
+def _write_best(spark: SparkSession, model: str, names: list[str], row: tuple) -> None:
+    from tickwise.sources.params import params_frame, write_params
+
+    write_params(params_frame(spark, model, dict(zip(names, row))), params_path(spark, model))
+
+
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid of boosted-tree settings, each fitted on the training days and scored by test Pearson."""
+    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    frame = _assembled(holdout_frame(spark, data_dir))
+    train, test = frame.where(F.col("role") == "train"), frame.where(F.col("role") == "test")
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", subsamplingRate=0.8, seed=7)
+    grid = (
+        ParamGridBuilder()
+        .addGrid(gbt.maxDepth, [3, 5])
+        .addGrid(gbt.stepSize, [0.05, 0.1])
+        .addGrid(gbt.maxIter, [5, 10])
+        .build()
+    )
+    rows = []
+    for i, model in gbt.fitMultiple(train, grid):
+        p = grid[i]
+        score = split_pearson(model.transform(test)).collect()[0]["pearson"]
+        rows.append((p[gbt.maxDepth], float(p[gbt.stepSize]), p[gbt.maxIter], float(score)))
+    rows = _pick_best(sorted(rows), 3)
+    best = next(r for r in rows if r[-1])
+    _write_best(spark, "gbt_holdout", ["max_depth", "step_size", "max_iter"], best[:3])
+    schema = "max_depth int, step_size double, max_iter int, score double, best boolean"
+    return spark.createDataFrame(rows, schema)
+
+
+def r_squared(scored: DataFrame, pred: str = "prediction", label: str = "label") -> float:
+    """``1 - SS_res / SS_tot`` about the mean label; 0 when the labels are constant."""
+    row = scored.agg(
+        F.sum((F.col(label) - F.col(pred)) ** 2).alias("res"),
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("s"), F.sum(F.col(label) ** 2).alias("ss"),
+    ).collect()[0]
+    if not row["n"]:
+        return 0.0
+    tot = row["ss"] - row["s"] * row["s"] / row["n"]
+    return float(1 - row["res"] / tot) if tot > 0 else 0.0
+
+
+def grid_search_tail_blocks(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Boosted-tree grid scored by mean R-squared over the four tail blocks; the best setting is written."""
+    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.tuning import ParamGridBuilder
+
+    feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
+    positioned = sp.positions(feats)
+    spans = sp.tail_block_spans(positioned.count(), k)
+    folds = _assembled(sp.assign_position_folds(positioned, spans))
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", subsamplingRate=0.8, seed=7)
+    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [5, 10]).build()
+    scores: dict[tuple, list[float]] = {}
+    for fold in range(k):
+        train = folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
+        test = folds.where((F.col("fold") == fold) & (F.col("role") == "test"))
+        for i, model in gbt.fitMultiple(train, grid):
+            key = (grid[i][gbt.maxDepth], grid[i][gbt.maxIter])
+            scores.setdefault(key, []).append(r_squared(model.transform(test)))
+    rows = _pick_best(sorted((d, t, sum(v) / len(v)) for (d, t), v in scores.items()), 2)
+    best = next(r for r in rows if r[-1])
+    _write_best(spark, "gbt_tail_blocks", ["max_depth", "max_iter"], best[:2])
+    return spark.createDataFrame(rows, "max_depth int, max_iter int, score double, best boolean")
+
+
+def feature_screening(spark: SparkSession, data_dir: str, fit_pct: float = 60, check_pct: float = 75) -> DataFrame:
+    """A small forest on each core feature alone, fitted on the first 60% of days, scored there and on the next 15%."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
+    cal, days = sp.calendar_and_days(feats.select("code", "date"))
+    fit_end, check_end = sp.holdout_cut(days, fit_pct), sp.holdout_cut(days, check_pct)
+    tagged = with_day_index(feats, cal).where(F.col("day_idx") < check_end).withColumn(
+        "part", F.when(F.col("day_idx") < fit_end, "fit").otherwise("check")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    for name in FEATURES:
+        one = VectorAssembler(inputCols=[name], outputCol="features", handleInvalid="keep").transform(tagged)
+        rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=10, maxDepth=4,
+                                   subsamplingRate=0.8, seed=7)
+        model = rf.fit(one.where(F.col("part") == "fit"))
+        got = {r["split"]: r["pearson"] for r in split_pearson(model.transform(one), "part").collect()}
+        rows.append((name, float(got.get("fit", 0.0)), float(got.get("check", 0.0))))
+    return spark.createDataFrame(rows, "feature string, fit_pearson double, check_pearson double")
+
+
+def train_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted-tree model per purged fold, stopped early on its own test rows; test Pearson per fold."""
+    from pyspark.ml.regression import GBTRegressor
+
+    from tickwise.plans.split_jobs import purged_folds
+
+    feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
+    folds = _assembled(purged_folds(feats))
+    rows = []
+    for fold in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
+        part = folds.where(F.col("fold") == fold).withColumn("_check", F.col("role") == "test")
+        gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
+                           subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
+        model = gbt.fit(part)
+        model.write().overwrite().save(model_path(spark, f"gbt_cv_{fold:02d}"))
+        test = part.where("_check")
+        r = split_pearson(model.transform(test)).collect()
+        rows.append((fold, part.where(~F.col("_check")).count(), test.count(), float(r[0]["pearson"]) if r else 0.0))
+    return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, pearson double")
