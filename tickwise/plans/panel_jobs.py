@@ -232,3 +232,10 @@ def best_params_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("model", "param", F.col("m.v").alias("value"), F.col("m.tuned_at").alias("tuned_at"))
 
 
+
+
+def cross_security_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of labels between every pair of securities over their common labelled days."""
+    from tickwise.operators.pairwise import pairwise_correlation
+
+    return pairwise_correlation(bars(spark, data_dir, cols=("code", "date", "target")))
