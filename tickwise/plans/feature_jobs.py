@@ -101,3 +101,81 @@ def full_features(spark: SparkSession, data_dir: str) -> DataFrame:
     recursive_cols += [f"{o}_lag_{n}" for o, ns in RECURSIVE_LAGS.items() for n in ns]
     features = list(CORE_FEATURES + WINDOW_EXTRAS) + recursive_cols
     return zero_filled(full, features + ["target"]).select("code", "date", *features, "target")
+
+
+# the research script's feature set: unadjusted prices, shifts read earlier rows unless lookahead is asked for
+WIDE_SHIFTS = {"rsi_14": (1, 4, 7, 10, 13, 16), "macd_signal": (1, 4, 7), "macd_hist": (1, 4, 7),
+               "di_minus": (1, 4, 7), "adx": (1, 4, 7), "di_plus": (1, 4, 7, 10)}
+WIDE_WINDOW_SHIFTS = {"apo": (1, 4, 7), "tsf": (7, 14)}
+WIDE_KERNELS = {
+    "rsi_14": rc.Kernel(("close",), ("rsi_14",), lambda x: rc.rsi_wilder(x, 14)),
+    "rsi_24": rc.Kernel(("close",), ("rsi_24",), lambda x: rc.rsi_wilder(x, 24)),
+    "macd": rc.Kernel(("close",), ("macd_line", "macd_signal", "macd_hist"), lambda x: rc.macd(x, 12, 26, 9)),
+    "macd_slow": rc.Kernel(("close",), ("macd_slow_line", "macd_slow_signal", "macd_slow_hist"),
+                           lambda x: rc.macd(x, 48, 104, 36)),
+    "cmo": rc.Kernel(("open",), ("cmo",), lambda x: rc.chande_momentum(x, 14)),
+    "sar": rc.Kernel(("high", "low"), ("sar",), lambda h, l: rc.parabolic_sar(h, l, 0.0, 0.0)),
+    "di": rc.Kernel(("high", "low", "close"), ("di_plus", "di_minus"),
+                    lambda h, l, c: rc.directional_indicators(h, l, c, 14)),
+    "adx": rc.Kernel(("high", "low", "close"), ("adx",), lambda h, l, c: rc.adx(h, l, c, 14)),
+    "adosc": rc.Kernel(("ad",), ("adosc",), lambda a: rc.chaikin_oscillator(a, 3, 10)),
+    "atr": rc.Kernel(("high", "low", "close"), ("atr",), lambda h, l, c: rc.average_true_range(h, l, c, 14)),
+    "natr": rc.Kernel(("high", "low", "close"), ("natr",), lambda h, l, c: rc.normalized_atr(h, l, c, 14)),
+    "ema": rc.KERNELS["ema_of_sma"],
+}
+
+
+def _shift_cols(df: DataFrame, shifts, lookahead: bool) -> DataFrame:
+    if lookahead:
+        return ind.lead_features(df, shifts)
+    return ind.lag_features(df, shifts)
+
+
+def wide_base(panel: DataFrame, lookahead: bool = False) -> DataFrame:
+    """Every wide column except the label encodings, on zero-filled unadjusted prices."""
+    df = ind.zero_fill_prices(panel)
+    df = ind.candle_shadows(df, relative=False).drop("upper_rel", "lower_rel")
+    df = ind.sma_bands(df, 350, names=("grm_0", "grm_1", "grm_2", "grm_3"))
+    df = ind.sma(df, 111, out="pi_cycle")
+    df = ind.rocp(df, 10, col="open", out="rocp")
+    df = ind.momentum(df, 10, col="open", out="momentam")
+    df = ind.ppo(df, 12, 26, col="open", out="ppo")
+    df = ind.apo(df, 12, 26, col="open", out="apo")
+    prev = F.lag("close", 10).over(ind.series())
+    df = df.withColumn("rocr100", F.when(prev != 0, 100 * F.col("close") / prev))
+    df = ind.obv(df)
+    df = ind.ad_line(df)
+    df = ind.rolling_variance(df, 5, out="variance")
+    df = ind.rolling_correlation(df, "high", "low", 15, out="correl")
+    df = ind.tsf(df, 14, out="tsf")
+    df = _shift_cols(df, WIDE_WINDOW_SHIFTS, lookahead)
+    df = ind.weekday_features(df)
+    keep = [c for c in df.columns if c not in ("code", "date")]
+    shifts = {k: tuple(-n if lookahead else n for n in v) for k, v in WIDE_SHIFTS.items()}
+    out = rc.run_kernels(df, WIDE_KERNELS, keep=keep, lags=shifts)
+    out = out.withColumn("adx_prev_1", F.lag("adx", 1).over(ind.series())).drop("ad")
+    drop = [c for c in ("expected_dividend", "adjustment_factor", "supervision_flag", "row_id") if c in out.columns]
+    return out.drop(*drop)
+
+
+def with_label_encoding(df: DataFrame, fit_rows: DataFrame) -> DataFrame:
+    """``s_avg`` (each security's mean label over ``fit_rows``) and its degree-115 Hermite value."""
+    from tickwise.functions.hermite import hermite_function
+    from tickwise.operators.aggregates import target_mean
+
+    means = target_mean(fit_rows).select("code", F.col("target_mean").alias("s_avg"))
+    return df.join(means, "code", "left").withColumn("qhm_115v", hermite_function("s_avg", 115))
+
+
+def wide_feature_names(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c not in ("code", "date", "target", "label")]
+
+
+def wide_features(spark: SparkSession, data_dir: str, lookahead: bool = False) -> DataFrame:
+    """The research set: 88 columns from code through the 14 smoothed means, every gap as 0, plus the label."""
+    cols = ("code", "date", "open", "high", "low", "close", "volume", "target")
+    panel = bars(spark, data_dir, cols=cols)
+    base = wide_base(panel, lookahead)
+    full = with_label_encoding(base, panel)
+    names = wide_feature_names(full)
+    return zero_filled(full, names).select("code", "date", *names, "target")

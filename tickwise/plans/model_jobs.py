@@ -294,3 +294,56 @@ def train_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
         r = split_pearson(model.transform(test)).collect()
         rows.append((fold, part.where(~F.col("_check")).count(), test.count(), float(r[0]["pearson"]) if r else 0.0))
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, pearson double")
+
+
+FOLD_BLEND = (0.1, 0.1, 0.8)
+
+
+def research_cv_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide features, purged folds, one early-stopped model per fold, and the 0.1/0.1/0.8 fold blend.
+
+    The wide features are computed and persisted once; only the per-security
+    label mean (and its Hermite value) is refitted on each fold's training rows.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    from tickwise.plans.common import bars
+    from tickwise.plans.feature_jobs import wide_base, wide_feature_names, with_label_encoding, zero_filled
+    from tickwise.plans.split_jobs import purged_folds
+
+    panel = bars(spark, data_dir, cols=("code", "date", "open", "high", "low", "close", "volume", "target"))
+    base = wide_base(panel).withColumn("label", zero_if_missing("target")).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = purged_folds(base.select("code", "date", "target")).persist(StorageLevel.MEMORY_AND_DISK)
+    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+    rows, last_test, models = [], None, []
+    for fold in fold_ids:
+        roles = folds.where(F.col("fold") == fold).select("code", "date", "role")
+        train_keys = roles.where(F.col("role") == "train")
+        fit_rows = base.join(train_keys, ["code", "date"], "left_semi").select("code", "target")
+        encoded = with_label_encoding(base, fit_rows)
+        names = wide_feature_names(encoded)
+        encoded = zero_filled(encoded, names)
+        assembler = VectorAssembler(inputCols=[n for n in names if n != "code"], outputCol="features",
+                                    handleInvalid="keep")
+        part = assembler.transform(encoded.join(roles, ["code", "date"])).withColumn("_check", F.col("role") == "test")
+        gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, subsamplingRate=0.8,
+                           validationIndicatorCol="_check", validationTol=0.0, seed=7)
+        model = gbt.fit(part)
+        model.write().overwrite().save(model_path(spark, f"research_fold_{fold:02d}"))
+        models.append((fold, model, assembler, encoded))
+        test = part.where("_check")
+        r = split_pearson(model.transform(test).withColumn("role", F.lit("test"))).collect()
+        rows.append((fold, test.count(), float(r[0]["pearson"]) if r else 0.0))
+        last_test = roles.where(F.col("role") == "test").select("code", "date")
+    blended = None
+    for (fold, model, assembler, encoded), w in zip(models, FOLD_BLEND):
+        scored = model.transform(assembler.transform(encoded.join(last_test, ["code", "date"], "left_semi")))
+        part = scored.select("code", "date", "label", (F.lit(w) * F.col("prediction")).alias(f"_p{fold}"))
+        blended = part if blended is None else blended.join(part.drop("label"), ["code", "date"])
+    if blended is not None:
+        total = sum(F.col(f"_p{f}") for f, *_ in models) / F.lit(sum(FOLD_BLEND[: len(models)]))
+        scored = blended.select(F.lit("test").alias("role"), total.alias("prediction"), "label")
+        r = split_pearson(scored).collect()
+        rows.append((-1, scored.count(), float(r[0]["pearson"]) if r else 0.0))
+    return spark.createDataFrame(rows, "fold int, rows bigint, pearson double")
