@@ -120,7 +120,7 @@ def close_enough(a, b, tol=1e-9):
     return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
 
 
-def test_contract_examples():
+def test_worked_examples():
     x = np.array(EXAMPLE)
     np.testing.assert_allclose(rc.ema_of_sma(x, 3)[2:], [11.333333, 11.666667, 12.333333, 12.666667], rtol=1e-6)
     np.testing.assert_allclose(rc.rsi_wilder(x, 3)[3:], [75, 85.714286, 64.864865], rtol=1e-6)

@@ -32,10 +32,17 @@ def daily_rank(spark: SparkSession, data_dir: str, model: str = "gbt_holdout") -
 
 
 def blended_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sum(w p) / sum(w)`` per (date, code) over the weighted models' latest predictions."""
-    preds = latest_predictions(spark, data_dir).select("model", "date", "code", "prediction")
+    """``sum(w p) / sum(w)`` per (date, code) over the weighted models' latest predictions.
+
+    Rows of models without a weight are dropped by a semi join to the weight
+    table (one row per model, broadcast) before the latest-per-key aggregate,
+    so they are never shuffled.
+    """
     weights = table(spark, data_dir, "blend_weights").select("model", nan_to_null("weight").alias("weight"))
-    return pr.weighted_blend(preds, weights)
+    weighted = weights.where(F.col("weight").isNotNull()).select("model")
+    preds = table(spark, data_dir, "predictions").join(F.broadcast(weighted), "model", "left_semi")
+    latest = pr.latest_by_key(preds, ("model", "date", "code")).select("model", "date", "code", "prediction")
+    return pr.weighted_blend(latest, weights)
 
 
 def blend_and_rank(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
