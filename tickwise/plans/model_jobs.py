@@ -126,15 +126,16 @@ def train_walk_forward_models(spark: SparkSession, data_dir: str) -> DataFrame:
         models.append(model)
         rows.append(_window_row(fold, days_of(train), model.transform(days_of(test))))
     holdout = days_of(by_fold[-1]["holdout"])
-    preds = None
+    # each model scores the same holdout rows in turn: a chain of narrow
+    # transforms, so the mean needs no join and no shuffle
+    scored = holdout
     for i, model in enumerate(models):
-        p = model.transform(holdout).select("code", "date", F.col("prediction").alias(f"_p{i}"))
-        preds = p if preds is None else preds.join(p, ["code", "date"])
-    if preds is None:
-        mean = holdout.withColumn("prediction", F.lit(None).cast("double"))
-    else:
+        scored = model.transform(scored).withColumnRenamed("prediction", f"_p{i}").drop("_raw", "features")
+    if models:
         avg = sum(F.col(f"_p{i}") for i in range(len(models))) / len(models)
-        mean = holdout.join(preds.select("code", "date", avg.alias("prediction")), ["code", "date"])
+    else:
+        avg = F.lit(None).cast("double")
+    mean = scored.withColumn("prediction", avg)
     rows.append(_window_row(-1, None, mean))
     schema = ("window int, train_first date, train_last date, test_first date, test_last date, "
               "rows bigint, pearson double")
