@@ -14,10 +14,13 @@ join to that table plus a dot product in Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
@@ -28,6 +31,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+T_ = TypeVar("T_")
+
+# independent fits (folds, windows, settings, features) run at once from this many driver threads
+FIT_PARALLELISM = 4
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T_]], parallelism: int = FIT_PARALLELISM) -> list[T_]:
+    """Run independent Spark jobs from driver threads; results come back in task order.
+
+    Every boosting round or tree level of an MLlib fit is a short Spark job,
+    so on modest training frames a fit waits on job latency more than on the
+    executors. Fits of separate folds or settings then share the executors
+    instead of queueing, as the ``parallelism`` of MLlib's tuning estimators
+    does. Each thread keeps the caller's job group and local properties.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPool(min(parallelism, len(tasks))) as pool:
+        return pool.map(inheritable_thread_target(lambda task: task()), tasks)
+
+
 def _front(features: Sequence[str], scale: bool = True, with_mean: bool = False) -> list:
     stages = [VectorAssembler(inputCols=list(features), outputCol="_raw", handleInvalid="keep")]
     if scale:

@@ -118,13 +118,17 @@ def train_walk_forward_models(spark: SparkSession, data_dir: str) -> DataFrame:
     def days_of(span: sp.Span | None) -> DataFrame:
         return frame.where((F.col("day_idx") >= span.lo) & (F.col("day_idx") < span.hi))
 
-    rows, models = [], []
-    for fold in sorted(f for f in by_fold if f >= 0):
-        train, test = by_fold[fold]["train"], by_fold[fold]["test"]
-        model = lr.boosted_regressor(FEATURES).fit(days_of(train))
-        model = lr.save_pipeline(model, model_path(spark, f"gbt_walk_forward_{fold:02d}"))
-        models.append(model)
-        rows.append(_window_row(fold, days_of(train), model.transform(days_of(test))))
+    def window(fold: int):
+        def fit():
+            train, test = by_fold[fold]["train"], by_fold[fold]["test"]
+            model = lr.boosted_regressor(FEATURES).fit(days_of(train))
+            model = lr.save_pipeline(model, model_path(spark, f"gbt_walk_forward_{fold:02d}"))
+            return model, _window_row(fold, days_of(train), model.transform(days_of(test)))
+        return fit
+
+    fitted = lr.run_concurrently([window(f) for f in sorted(f for f in by_fold if f >= 0)])
+    models = [m for m, _ in fitted]
+    rows = [r for _, r in fitted]
     holdout = days_of(by_fold[-1]["holdout"])
     # each model scores the same holdout rows in turn: a chain of narrow
     # transforms, so the mean needs no join and no shuffle
@@ -206,11 +210,16 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
         .addGrid(gbt.maxIter, [5, 10])
         .build()
     )
-    rows = []
-    for i, model in gbt.fitMultiple(train, grid):
+    # fitMultiple's iterator is thread-safe: each task fits and scores the next setting
+    fits = gbt.fitMultiple(train, grid)
+
+    def next_setting():
+        i, model = next(fits)
         p = grid[i]
         score = split_pearson(model.transform(test)).collect()[0]["pearson"]
-        rows.append((p[gbt.maxDepth], float(p[gbt.stepSize]), p[gbt.maxIter], float(score)))
+        return (p[gbt.maxDepth], float(p[gbt.stepSize]), p[gbt.maxIter], float(score))
+
+    rows = lr.run_concurrently([next_setting] * len(grid))
     rows = _pick_best(sorted(rows), 3)
     best = next(r for r in rows if r[-1])
     _write_best(spark, "gbt_holdout", ["max_depth", "step_size", "max_iter"], best[:3])
@@ -241,13 +250,18 @@ def grid_search_tail_blocks(spark: SparkSession, data_dir: str, k: int = 4) -> D
     folds = _assembled(sp.assign_position_folds(positioned, spans))
     gbt = GBTRegressor(featuresCol="features", labelCol="label", subsamplingRate=0.8, seed=7)
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [5, 10]).build()
+    def block(fold: int):
+        def fit_grid():
+            train = folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
+            test = folds.where((F.col("fold") == fold) & (F.col("role") == "test"))
+            return [((grid[i][gbt.maxDepth], grid[i][gbt.maxIter]), r_squared(model.transform(test)))
+                    for i, model in gbt.fitMultiple(train, grid)]
+        return fit_grid
+
     scores: dict[tuple, list[float]] = {}
-    for fold in range(k):
-        train = folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
-        test = folds.where((F.col("fold") == fold) & (F.col("role") == "test"))
-        for i, model in gbt.fitMultiple(train, grid):
-            key = (grid[i][gbt.maxDepth], grid[i][gbt.maxIter])
-            scores.setdefault(key, []).append(r_squared(model.transform(test)))
+    for fold_scores in lr.run_concurrently([block(f) for f in range(k)]):
+        for key, score in fold_scores:
+            scores.setdefault(key, []).append(score)
     rows = _pick_best(sorted((d, t, sum(v) / len(v)) for (d, t), v in scores.items()), 2)
     best = next(r for r in rows if r[-1])
     _write_best(spark, "gbt_tail_blocks", ["max_depth", "max_iter"], best[:2])
@@ -265,14 +279,17 @@ def feature_screening(spark: SparkSession, data_dir: str, fit_pct: float = 60, c
     tagged = with_day_index(feats, cal).where(F.col("day_idx") < check_end).withColumn(
         "part", F.when(F.col("day_idx") < fit_end, "fit").otherwise("check")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    for name in FEATURES:
-        one = VectorAssembler(inputCols=[name], outputCol="features", handleInvalid="keep").transform(tagged)
-        rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=10, maxDepth=4,
-                                   subsamplingRate=0.8, seed=7)
-        model = rf.fit(one.where(F.col("part") == "fit"))
-        got = {r["split"]: r["pearson"] for r in split_pearson(model.transform(one), "part").collect()}
-        rows.append((name, float(got.get("fit", 0.0)), float(got.get("check", 0.0))))
+    def screen(name: str):
+        def fit():
+            one = VectorAssembler(inputCols=[name], outputCol="features", handleInvalid="keep").transform(tagged)
+            rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=10, maxDepth=4,
+                                       subsamplingRate=0.8, seed=7)
+            model = rf.fit(one.where(F.col("part") == "fit"))
+            got = {r["split"]: r["pearson"] for r in split_pearson(model.transform(one), "part").collect()}
+            return (name, float(got.get("fit", 0.0)), float(got.get("check", 0.0)))
+        return fit
+
+    rows = lr.run_concurrently([screen(name) for name in FEATURES])
     return spark.createDataFrame(rows, "feature string, fit_pearson double, check_pearson double")
 
 
@@ -284,16 +301,20 @@ def train_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     folds = _assembled(purged_folds(feats))
-    rows = []
-    for fold in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
-        part = folds.where(F.col("fold") == fold).withColumn("_check", F.col("role") == "test")
-        gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
-                           subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
-        model = gbt.fit(part)
-        model.write().overwrite().save(model_path(spark, f"gbt_cv_{fold:02d}"))
-        test = part.where("_check")
-        r = split_pearson(model.transform(test)).collect()
-        rows.append((fold, part.where(~F.col("_check")).count(), test.count(), float(r[0]["pearson"]) if r else 0.0))
+    def fold_fit(fold: int):
+        def fit():
+            part = folds.where(F.col("fold") == fold).withColumn("_check", F.col("role") == "test")
+            gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
+                               subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
+            model = gbt.fit(part)
+            model.write().overwrite().save(model_path(spark, f"gbt_cv_{fold:02d}"))
+            test = part.where("_check")
+            r = split_pearson(model.transform(test)).collect()
+            return (fold, part.where(~F.col("_check")).count(), test.count(), float(r[0]["pearson"]) if r else 0.0)
+        return fit
+
+    fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
+    rows = lr.run_concurrently([fold_fit(f) for f in fold_ids])
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, pearson double")
 
 
@@ -317,26 +338,34 @@ def research_cv_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     base = wide_base(panel).withColumn("label", zero_if_missing("target")).persist(StorageLevel.MEMORY_AND_DISK)
     folds = purged_folds(base.select("code", "date", "target")).persist(StorageLevel.MEMORY_AND_DISK)
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    rows, last_test, models = [], None, []
-    for fold in fold_ids:
-        roles = folds.where(F.col("fold") == fold).select("code", "date", "role")
-        train_keys = roles.where(F.col("role") == "train")
-        fit_rows = base.join(train_keys, ["code", "date"], "left_semi").select("code", "target")
-        encoded = with_label_encoding(base, fit_rows)
-        names = wide_feature_names(encoded)
-        encoded = zero_filled(encoded, names)
-        assembler = VectorAssembler(inputCols=[n for n in names if n != "code"], outputCol="features",
-                                    handleInvalid="keep")
-        part = assembler.transform(encoded.join(roles, ["code", "date"])).withColumn("_check", F.col("role") == "test")
-        gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, subsamplingRate=0.8,
-                           validationIndicatorCol="_check", validationTol=0.0, seed=7)
-        model = gbt.fit(part)
-        model.write().overwrite().save(model_path(spark, f"research_fold_{fold:02d}"))
-        models.append((fold, model, assembler, encoded))
-        test = part.where("_check")
-        r = split_pearson(model.transform(test).withColumn("role", F.lit("test"))).collect()
-        rows.append((fold, test.count(), float(r[0]["pearson"]) if r else 0.0))
-        last_test = roles.where(F.col("role") == "test").select("code", "date")
+    def fold_fit(fold: int):
+        def fit():
+            roles = folds.where(F.col("fold") == fold).select("code", "date", "role")
+            train_keys = roles.where(F.col("role") == "train")
+            fit_rows = base.join(train_keys, ["code", "date"], "left_semi").select("code", "target")
+            encoded = with_label_encoding(base, fit_rows)
+            names = wide_feature_names(encoded)
+            encoded = zero_filled(encoded, names)
+            assembler = VectorAssembler(inputCols=[n for n in names if n != "code"], outputCol="features",
+                                        handleInvalid="keep")
+            part = assembler.transform(encoded.join(roles, ["code", "date"])).withColumn(
+                "_check", F.col("role") == "test"
+            )
+            gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
+                               subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
+            model = gbt.fit(part)
+            model.write().overwrite().save(model_path(spark, f"research_fold_{fold:02d}"))
+            test = part.where("_check")
+            r = split_pearson(model.transform(test).withColumn("role", F.lit("test"))).collect()
+            return (fold, model, assembler, encoded), (fold, test.count(), float(r[0]["pearson"]) if r else 0.0)
+        return fit
+
+    fitted = lr.run_concurrently([fold_fit(f) for f in fold_ids])
+    models = [m for m, _ in fitted]
+    rows = [r for _, r in fitted]
+    last_test = None
+    if fold_ids:
+        last_test = folds.where((F.col("fold") == fold_ids[-1]) & (F.col("role") == "test")).select("code", "date")
     blended = None
     for (fold, model, assembler, encoded), w in zip(models, FOLD_BLEND):
         scored = model.transform(assembler.transform(encoded.join(last_test, ["code", "date"], "left_semi")))
