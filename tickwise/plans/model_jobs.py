@@ -366,13 +366,19 @@ def research_cv_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     last_test = None
     if fold_ids:
         last_test = folds.where((F.col("fold") == fold_ids[-1]) & (F.col("role") == "test")).select("code", "date")
-    blended = None
+    # weighted fold scores of the last test block, stacked and summed per bar: one shuffle for any fold count
+    parts = []
     for (fold, model, assembler, encoded), w in zip(models, FOLD_BLEND):
         scored = model.transform(assembler.transform(encoded.join(last_test, ["code", "date"], "left_semi")))
-        part = scored.select("code", "date", "label", (F.lit(w) * F.col("prediction")).alias(f"_p{fold}"))
-        blended = part if blended is None else blended.join(part.drop("label"), ["code", "date"])
-    if blended is not None:
-        total = sum(F.col(f"_p{f}") for f, *_ in models) / F.lit(sum(FOLD_BLEND[: len(models)]))
+        parts.append(scored.select("code", "date", "label", (F.lit(w) * F.col("prediction")).alias("_wp")))
+    if parts:
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part)
+        blended = stacked.groupBy("code", "date").agg(
+            F.sum("_wp").alias("_wp"), F.count(F.lit(1)).alias("_n"), F.max("label").alias("label")
+        ).where(F.col("_n") == len(parts))
+        total = F.col("_wp") / F.lit(sum(FOLD_BLEND[: len(models)]))
         scored = blended.select(F.lit("test").alias("role"), total.alias("prediction"), "label")
         r = split_pearson(scored).collect()
         rows.append((-1, scored.count(), float(r[0]["pearson"]) if r else 0.0))
