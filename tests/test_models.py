@@ -158,3 +158,35 @@ def test_percentiles_exact_and_sketched(spark):
         assert lo <= a <= hi
     empty = df.where(F.col("v") < 0)
     assert exact_percentiles(empty, "v", qs) == [None, None, None]
+
+
+def test_walk_forward_windows_follow_the_split(spark, sf0001):
+    from tickwise.plans import model_jobs as mj
+    from tickwise.plans import split_jobs as sj
+
+    got = mj.train_walk_forward_models(spark, sf0001).toPandas().set_index("window")
+    split = sj.walk_forward_split(spark, sf0001).toPandas()
+    spans = split.groupby(["fold", "role"])["date"].agg(["min", "max", "count"])
+    windows = sorted(f for f in split["fold"].unique() if f >= 0)
+    assert sorted(got.index) == [-1] + windows
+    for fold in windows:
+        row = got.loc[fold]
+        assert (row["train_first"], row["train_last"]) == tuple(spans.loc[(fold, "train"), ["min", "max"]])
+        assert (row["test_first"], row["test_last"]) == tuple(spans.loc[(fold, "test"), ["min", "max"]])
+        assert row["rows"] == spans.loc[(fold, "test"), "count"]
+        assert -1.0 <= row["pearson"] <= 1.0
+    assert got.loc[-1, "rows"] == spans.loc[(-1, "holdout"), "count"]
+
+
+def test_concurrent_jobs_keep_task_order_and_raise(spark):
+    def count_upto(n):
+        return lambda: spark.range(n).count()
+
+    assert lr.run_concurrently(spark, [count_upto(n) for n in (5, 1, 7, 3, 0)]) == [5, 1, 7, 3, 0]
+    assert lr.run_concurrently(spark, [count_upto(4)], parallelism=1) == [4]
+
+    def broken():
+        raise ValueError("task failed")
+
+    with pytest.raises(ValueError):
+        lr.run_concurrently(spark, [count_upto(2), broken])

@@ -26,7 +26,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +37,9 @@ T_ = TypeVar("T_")
 FIT_PARALLELISM = 4
 
 
-def run_concurrently(tasks: Sequence[Callable[[], T_]], parallelism: int = FIT_PARALLELISM) -> list[T_]:
+def run_concurrently(
+    spark: SparkSession, tasks: Sequence[Callable[[], T_]], parallelism: int = FIT_PARALLELISM
+) -> list[T_]:
     """Run independent Spark jobs from driver threads; results come back in task order.
 
     Every boosting round or tree level of an MLlib fit is a short Spark job,
@@ -49,7 +51,7 @@ def run_concurrently(tasks: Sequence[Callable[[], T_]], parallelism: int = FIT_P
     if parallelism <= 1 or len(tasks) <= 1:
         return [task() for task in tasks]
     with ThreadPool(min(parallelism, len(tasks))) as pool:
-        return pool.map(inheritable_thread_target(lambda task: task()), tasks)
+        return pool.map(inheritable_thread_target(spark)(lambda task: task()), tasks)
 
 
 def _front(features: Sequence[str], scale: bool = True, with_mean: bool = False) -> list:

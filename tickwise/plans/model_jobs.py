@@ -126,7 +126,7 @@ def train_walk_forward_models(spark: SparkSession, data_dir: str) -> DataFrame:
             return model, _window_row(fold, days_of(train), model.transform(days_of(test)))
         return fit
 
-    fitted = lr.run_concurrently([window(f) for f in sorted(f for f in by_fold if f >= 0)])
+    fitted = lr.run_concurrently(spark, [window(f) for f in sorted(f for f in by_fold if f >= 0)])
     models = [m for m, _ in fitted]
     rows = [r for _, r in fitted]
     holdout = days_of(by_fold[-1]["holdout"])
@@ -219,7 +219,7 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
         score = split_pearson(model.transform(test)).collect()[0]["pearson"]
         return (p[gbt.maxDepth], float(p[gbt.stepSize]), p[gbt.maxIter], float(score))
 
-    rows = lr.run_concurrently([next_setting] * len(grid))
+    rows = lr.run_concurrently(spark, [next_setting] * len(grid))
     rows = _pick_best(sorted(rows), 3)
     best = next(r for r in rows if r[-1])
     _write_best(spark, "gbt_holdout", ["max_depth", "step_size", "max_iter"], best[:3])
@@ -259,7 +259,7 @@ def grid_search_tail_blocks(spark: SparkSession, data_dir: str, k: int = 4) -> D
         return fit_grid
 
     scores: dict[tuple, list[float]] = {}
-    for fold_scores in lr.run_concurrently([block(f) for f in range(k)]):
+    for fold_scores in lr.run_concurrently(spark, [block(f) for f in range(k)]):
         for key, score in fold_scores:
             scores.setdefault(key, []).append(score)
     rows = _pick_best(sorted((d, t, sum(v) / len(v)) for (d, t), v in scores.items()), 2)
@@ -289,7 +289,7 @@ def feature_screening(spark: SparkSession, data_dir: str, fit_pct: float = 60, c
             return (name, float(got.get("fit", 0.0)), float(got.get("check", 0.0)))
         return fit
 
-    rows = lr.run_concurrently([screen(name) for name in FEATURES])
+    rows = lr.run_concurrently(spark, [screen(name) for name in FEATURES])
     return spark.createDataFrame(rows, "feature string, fit_pearson double, check_pearson double")
 
 
@@ -314,7 +314,7 @@ def train_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
         return fit
 
     fold_ids = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
-    rows = lr.run_concurrently([fold_fit(f) for f in fold_ids])
+    rows = lr.run_concurrently(spark, [fold_fit(f) for f in fold_ids])
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, pearson double")
 
 
@@ -360,7 +360,7 @@ def research_cv_blend(spark: SparkSession, data_dir: str) -> DataFrame:
             return (fold, model, assembler, encoded), (fold, test.count(), float(r[0]["pearson"]) if r else 0.0)
         return fit
 
-    fitted = lr.run_concurrently([fold_fit(f) for f in fold_ids])
+    fitted = lr.run_concurrently(spark, [fold_fit(f) for f in fold_ids])
     models = [m for m, _ in fitted]
     rows = [r for _, r in fitted]
     last_test = None
