@@ -33,7 +33,7 @@ def holdout_frame(spark: SparkSession, data_dir: str, train_pct: float = 80) ->
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     cal, days = sp.calendar_and_days(feats.select("code", "date"))
     cut = sp.holdout_cut(days, train_pct)
-    tagged = with_day_index(feats, cal).withColumn(
+    tagged = with_day_index(feats, cal, days).withColumn(
         "role", F.when(F.col("day_idx") <= cut, "train").otherwise("test")
     )
     return tagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -110,7 +110,7 @@ def train_walk_forward_models(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     cal, days = sp.calendar_and_days(feats.select("code", "date"))
     spans = sp.walk_forward_spans(days)
-    frame = with_day_index(feats, cal).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = with_day_index(feats, cal, days).persist(StorageLevel.MEMORY_AND_DISK)
     by_fold: dict[int, dict[str, sp.Span]] = {}
     for s in spans:
         by_fold.setdefault(s.fold, {})[s.role] = s
@@ -276,7 +276,7 @@ def feature_screening(spark: SparkSession, data_dir: str, fit_pct: float = 60, c
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     cal, days = sp.calendar_and_days(feats.select("code", "date"))
     fit_end, check_end = sp.holdout_cut(days, fit_pct), sp.holdout_cut(days, check_pct)
-    tagged = with_day_index(feats, cal).where(F.col("day_idx") < check_end).withColumn(
+    tagged = with_day_index(feats, cal, days).where(F.col("day_idx") < check_end).withColumn(
         "part", F.when(F.col("day_idx") < fit_end, "fit").otherwise("check")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     def screen(name: str):
