@@ -190,3 +190,14 @@ def test_concurrent_jobs_keep_task_order_and_raise(spark):
 
     with pytest.raises(ValueError):
         lr.run_concurrently(spark, [count_upto(2), broken])
+
+
+def test_research_blend_covers_the_last_test_block(spark, sf0001):
+    from tickwise.plans import model_jobs as mj
+
+    got = mj.research_cv_blend(spark, sf0001).toPandas().set_index("fold")
+    folds = sorted(f for f in got.index if f >= 0)
+    assert len(folds) >= 1
+    # the blend scores every bar of the last fold's test block once
+    assert got.loc[-1, "rows"] == got.loc[folds[-1], "rows"]
+    assert got["pearson"].between(-1.0, 1.0).all()
