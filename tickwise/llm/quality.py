@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.joins import id_side
+
 ORDER = 4
 CLASSES = 32
 QUANTILE = 0.999
@@ -123,20 +125,21 @@ def with_perplexity(docs: DataFrame, model: np.ndarray, average: float) -> DataF
     return scored.mapInArrow(score, scored.schema)
 
 
-def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Add ``perplexity``, its language's ``threshold`` and ``accepted`` to every document.
 
-    ``trusted`` holds ``doc_id``, ``text`` and ``lang`` of text known to be
-    good. All of it is used: four fifths of the documents train the model, and
-    the ``quantile`` of the others' perplexities is each language's threshold.
-    Languages with fewer than ``min_documents`` such documents, and documents
-    without a language, share the threshold of all. Columns of these names in
-    the input are replaced; all others are kept.
+    ``trusted_ids`` holds the ``doc_id`` of documents known to be good. All of
+    them are used: four fifths train the model, and the ``quantile`` of the
+    others' perplexities is each language's threshold. Languages with fewer
+    than ``min_documents`` such documents, and documents without a language,
+    share the threshold of all. Columns of these names in the input are
+    replaced; all others are kept.
 
     A document without text, or any document where there is no trusted text
     to compare with, is accepted.
     """
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    trusted = docs.select("doc_id", "text", "lang").join(id_side(trusted_ids.select("doc_id").distinct()), "doc_id", "left_semi")
     counts = count_grams(trusted.where(~held_out))
     model = log_probabilities(counts)
     average = average_surprise(counts, model)
@@ -151,18 +154,17 @@ def score_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTIL
     return scored.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
 
 
-def trusted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that reviewers marked as good."""
-    good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    return docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
+def trusted_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ids of the documents that reviewers marked as good."""
+    return spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality filter accepts, unchanged."""
-    return score_quality(docs, trusted_documents(spark, docs, sf_dir)).where("accepted").select(docs.columns)
+    return score_quality(docs, trusted_ids(spark, sf_dir)).where("accepted").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity of every document and whether its language's threshold accepts it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
-    return score_quality(docs, trusted_documents(spark, docs, sf_dir)).select("doc_id", "lang", "perplexity", "threshold", "accepted")
+    return score_quality(docs, trusted_ids(spark, sf_dir)).select("doc_id", "lang", "perplexity", "threshold", "accepted")

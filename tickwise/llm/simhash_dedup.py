@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
+from tickwise.llm.joins import id_side
 from tickwise.session import materialize
 
 SHINGLE_WORDS = 3
@@ -187,8 +188,8 @@ def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     ``near_duplicate_groups``.
     """
     groups = near_duplicate_groups(docs, **options)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    return docs.join(id_side(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
