@@ -57,7 +57,7 @@ def document_lengths(blocks: DataFrame) -> DataFrame:
     joined = blocks.select(
         "file",
         "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(earlier), F.lit(-1)).alias("before"),
+        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)).alias("before"),
         F.sum("n_tokens").over(through).alias("to"),
         F.lead("block").over(Window.partitionBy("file").orderBy("block")).isNull().alias("last"),
     )
