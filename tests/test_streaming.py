@@ -8,6 +8,7 @@ the first run stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -94,9 +95,27 @@ def test_stream_features_batches_and_late_bars(spark, sf001, scratch_dir):
     cols = ["code", "date", "close", "ma_5", "ma_25", "ma_60", "div_ma", "zscore", "rsi", "volume_ratio"]
     assert_frames_match(streamed.select(*cols).toPandas(), whole.toPandas(), ["code", "date"])
     late = spark.read.parquet(f"{run}/out/late_bars").agg(F.max("late_bars")).collect()[0][0]
-    # late counts deliveries, and a late bar may be delivered more than once
-    feed_bars = spark.read.parquet(f"{sf001}/daily_feed.parquet").distinct().count()
-    assert late > 0 and whole.count() < feed_bars <= whole.count() + late
+    feed_bars = spark.read.parquet(f"{sf001}/daily_feed.parquet").select("code", "date").distinct().count()
+    assert late > 0 and whole.count() + late == feed_bars
+
+
+def test_stream_features_have_one_row_per_bar_whatever_its_row_id(spark, odd):
+    found = stj.stream_core_features(spark, odd)
+    assert found.count() == found.select("code", "date").distinct().count() > 0
+
+
+def test_corrections_count_and_late_bars_do_not(spark):
+    day, at = (lambda n: dt.date(2022, 1, n)), (lambda n: dt.datetime(2022, 1, n, 12))
+    # invented bars: (row id, code, date, received, close)
+    rows = [
+        ("a", 1, day(3), at(3), 10.0), ("b", 1, day(4), at(4), 11.0), ("a2", 1, day(3), at(6), 12.0),
+        ("c", 1, day(2), at(5), 9.0), ("d", 2, day(1), at(5), 5.0), ("d", 2, day(2), at(5), 6.0), ("d", 2, day(2), at(5), None),
+    ]
+    log = spark.createDataFrame(rows, "row_id string, code int, date date, received_at timestamp, close double")
+    tail = spark.createDataFrame([(2, day(1))], "code int, hist_last date")
+    kept, late = live.processed_deliveries(log, tail)
+    assert sorted((r.code, r.date.day, r.close) for r in kept.collect()) == [(1, 3, 12.0), (1, 4, 11.0), (2, 2, 6.0)]
+    assert sorted((r.code, r.date.day) for r in late.collect()) == [(1, 2), (2, 1)]
 
 
 def test_stream_features_match_batch_core_features_on_history(spark, sf001):

@@ -33,27 +33,10 @@ def trading_calendar(df: DataFrame, with_rows: bool = True) -> DataFrame:
     return cal
 
 
-# largest day table sent to every task: 100,000 trading days is about 400 years,
-# a few MB at most; a larger (counted) table joins without the broadcast
-MAX_BROADCAST_DAYS = 100_000
-
-
-def day_table_side(table: DataFrame, days: int | None = None) -> DataFrame:
-    """A table keyed by trading day as a join side: broadcast unless its counted size exceeds the bound.
-
-    ``days`` is the counted number of rows when the caller has it (see
-    ``calendar_and_days``); without a count the table's bound is structural,
-    one row per trading day.
-    """
-    if days is not None and days > MAX_BROADCAST_DAYS:
-        return table
-    return F.broadcast(table)
-
-
-def with_day_index(df: DataFrame, calendar: DataFrame | None = None, days: int | None = None) -> DataFrame:
-    """Attach ``day_idx`` and ``days`` to every row (a join to the calendar, broadcast within the bound)."""
+def with_day_index(df: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Attach ``day_idx`` and ``days`` to every row (a join to the calendar)."""
     cal = calendar if calendar is not None else trading_calendar(df, with_rows=False)
-    return df.join(day_table_side(cal.select("date", "day_idx", "days"), days), "date")
+    return df.join(cal.select("date", "day_idx", "days"), "date")
 
 
 def cut_index(pct: float | Column, days: Column | None = None) -> Column:

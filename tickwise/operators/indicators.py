@@ -21,10 +21,6 @@ from tickwise.functions.windows import earlier, row_index, running, series, trai
 
 PRICES = ("open", "high", "low", "close")
 
-# Frames longer than this are computed from running sums: Spark re-aggregates
-# a sliding frame for every row, which costs O(rows * width).
-LONG_FRAME = 100
-
 
 def zero_fill_prices(df: DataFrame, cols: Sequence[str] = PRICES) -> DataFrame:
     """Prices null or NaN become 0, as the feature sets read them."""
@@ -56,15 +52,11 @@ def with_row_index(df: DataFrame, out: str = "_k") -> DataFrame:
 
 def moving_average(df: DataFrame, n: int = 25, col: str = "close", out: str = "ma") -> DataFrame:
     """Trailing mean over the current and up to ``n - 1`` earlier rows (partial windows)."""
-    if n > LONG_FRAME:
-        return long_mean(df, n, col, out, full=False)
     return df.withColumn(out, _mean(c(col), n))
 
 
 def sma(df: DataFrame, n: int = 60, col: str = "close", out: str = "sma") -> DataFrame:
     """Trailing mean over exactly ``n`` rows; null until a full window exists."""
-    if n > LONG_FRAME:
-        return long_mean(df, n, col, out, full=True)
     w = series()
     return df.withColumn(
         out, F.when(F.row_number().over(w) >= n, _mean(c(col), n))
@@ -74,7 +66,8 @@ def sma(df: DataFrame, n: int = 60, col: str = "close", out: str = "sma") -> Dat
 def long_mean(df: DataFrame, n: int, col: str, out: str, full: bool) -> DataFrame:
     """Trailing mean of a wide frame from running sums: ``(S_k - S_{k-n}) / width``.
 
-    Two stacked windows on the same spec, each O(1) per row.
+    Two stacked windows on the same spec, each O(1) per row. For means over
+    hundreds of rows, where a sliding frame would be summed anew for each row.
     """
     w = series()
     staged = df.withColumns(
@@ -97,7 +90,7 @@ def sma_bands(
     names: Sequence[str] = ("band_1", "band_1_6", "band_2", "band_3"),
 ) -> DataFrame:
     """Multiples of one full-window mean, computed once."""
-    staged = sma(df, n, col, "_band")
+    staged = long_mean(df, n, col, "_band", full=True)
     return staged.withColumns(
         {name: F.col("_band") * F.lit(float(m)) for name, m in zip(names, multiples)}
     ).drop("_band")

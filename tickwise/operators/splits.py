@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.calendar import day_table_side, global_positions, trading_calendar
+from tickwise.operators.calendar import global_positions, trading_calendar
 from tickwise.operators.ranking import rank_within
 
 
@@ -109,17 +109,14 @@ def day_folds(calendar: DataFrame, spans: Sequence[Span]) -> DataFrame:
 
 
 def assign_day_folds(
-    panel: DataFrame, calendar: DataFrame, spans: Sequence[Span], days: int | None = None
+    panel: DataFrame, calendar: DataFrame, spans: Sequence[Span]
 ) -> DataFrame:
     """Each panel row once per (fold, role) whose day range holds its date.
 
-    The day-to-fold table has one row per day of each span; with ``days``
-    counted, its size is bounded by the span lengths and checked before the
-    broadcast.
+    The day-to-fold table has one row per day of each span.
     """
     folds = day_folds(calendar, spans).drop("day_idx", "lo")
-    rows = None if days is None else sum(max(0, min(s.hi, days) - max(s.lo, 0)) for s in spans)
-    return panel.join(day_table_side(folds, rows), "date")
+    return panel.join(folds, "date")
 
 
 def calendar_and_days(panel: DataFrame) -> tuple[DataFrame, int]:

@@ -136,13 +136,11 @@ def wide_base(panel: DataFrame, lookahead: bool = False) -> DataFrame:
     df = ind.zero_fill_prices(panel)
     df = ind.candle_shadows(df, relative=False).drop("upper_rel", "lower_rel")
     df = ind.sma_bands(df, 350, names=("grm_0", "grm_1", "grm_2", "grm_3"))
-    df = ind.sma(df, 111, out="pi_cycle")
+    df = ind.long_mean(df, 111, "close", "pi_cycle", full=True)
     df = ind.rocp(df, 10, col="open", out="rocp")
-    df = ind.momentum(df, 10, col="open", out="momentam")
+    df = ind.momentum(df, 10, col="open", out="momentum")
     df = ind.ppo(df, 12, 26, col="open", out="ppo")
     df = ind.apo(df, 12, 26, col="open", out="apo")
-    prev = F.lag("close", 10).over(ind.series())
-    df = df.withColumn("rocr100", F.when(prev != 0, 100 * F.col("close") / prev))
     df = ind.obv(df)
     df = ind.ad_line(df)
     df = ind.rolling_variance(df, 5, out="variance")
@@ -153,7 +151,7 @@ def wide_base(panel: DataFrame, lookahead: bool = False) -> DataFrame:
     keep = [c for c in df.columns if c not in ("code", "date")]
     shifts = {k: tuple(-n if lookahead else n for n in v) for k, v in WIDE_SHIFTS.items()}
     out = rc.run_kernels(df, WIDE_KERNELS, keep=keep, lags=shifts)
-    out = out.withColumn("adx_prev_1", F.lag("adx", 1).over(ind.series())).drop("ad")
+    out = out.withColumn("adx_prev_1", F.lag("adx", 1).over(ind.series()))
     drop = [c for c in ("expected_dividend", "adjustment_factor", "supervision_flag", "row_id") if c in out.columns]
     return out.drop(*drop)
 

@@ -7,6 +7,8 @@ checkpoint folder, and reports scores computed by Spark aggregates.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,10 @@ from tickwise.session import checkpoint_root
 FEATURES = list(CORE_FEATURES)
 
 
-def model_path(spark: SparkSession, name: str) -> str:
-    """Where the model ``name`` is stored: a stable folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/models/{name}"
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the model ``name`` fitted on ``data_dir`` is stored, below the shared checkpoint folder."""
+    data = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/models/{data}/{name}"
 
 
 def holdout_frame(spark: SparkSession, data_dir: str, train_pct: float = 80) -> DataFrame:
@@ -33,7 +36,7 @@ def holdout_frame(spark: SparkSession, data_dir: str, train_pct: float = 80) ->
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     cal, days = sp.calendar_and_days(feats.select("code", "date"))
     cut = sp.holdout_cut(days, train_pct)
-    tagged = with_day_index(feats, cal, days).withColumn(
+    tagged = with_day_index(feats, cal).withColumn(
         "role", F.when(F.col("day_idx") <= cut, "train").otherwise("test")
     )
     return tagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -51,7 +54,7 @@ def split_pearson(scored: DataFrame, split: str = "role") -> DataFrame:
 def fit_holdout(spark: SparkSession, data_dir: str, name: str = "gbt_holdout") -> tuple[PipelineModel, DataFrame]:
     frame = holdout_frame(spark, data_dir)
     model = lr.boosted_regressor(FEATURES).fit(frame.where(F.col("role") == "train"))
-    return lr.save_pipeline(model, model_path(spark, name)), frame
+    return lr.save_pipeline(model, model_path(spark, data_dir, name)), frame
 
 
 def train_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest on the first 80% of days; Pearson on training and later days."""
     frame = holdout_frame(spark, data_dir)
     model = lr.forest_regressor(FEATURES).fit(frame.where(F.col("role") == "train"))
-    reloaded = lr.save_pipeline(model, model_path(spark, "rf_holdout"))
+    reloaded = lr.save_pipeline(model, model_path(spark, data_dir, "rf_holdout"))
     return split_pearson(reloaded.transform(frame))
 
 
@@ -72,7 +75,7 @@ def latent_feature_model(spark: SparkSession, data_dir: str, k: int = 8) -> Data
     """Standardise, keep ``k`` principal components and fit boosted trees, all on training days; score later days."""
     frame = holdout_frame(spark, data_dir)
     model = lr.latent_boosted_regressor(FEATURES, k).fit(frame.where(F.col("role") == "train"))
-    reloaded = lr.save_pipeline(model, model_path(spark, "latent_gbt"))
+    reloaded = lr.save_pipeline(model, model_path(spark, data_dir, "latent_gbt"))
     return reloaded.transform(frame.where(F.col("role") == "test")).select("code", "date", "prediction")
 
 
@@ -85,7 +88,7 @@ def train_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     model = lr.boosted_classifier(FEATURES).fit(frame.where(F.col("role") == "train"))
-    reloaded = lr.save_pipeline(model, model_path(spark, "direction_gbt"))
+    reloaded = lr.save_pipeline(model, model_path(spark, data_dir, "direction_gbt"))
     scored = reloaded.transform(frame).select("role", lr.positive_probability().alias("p"), "label")
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
@@ -98,7 +101,7 @@ def train_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_model(spark: SparkSession, data_dir: str, name: str = "gbt_holdout") -> DataFrame:
     """Score every bar's core features with the saved model ``name`` (fitted first if it is not stored yet)."""
     try:
-        model = PipelineModel.load(model_path(spark, name))
+        model = PipelineModel.load(model_path(spark, data_dir, name))
     except Exception:
         model, _ = fit_holdout(spark, data_dir, name)
     feats = core_features(spark, data_dir)
@@ -110,7 +113,7 @@ def train_walk_forward_models(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     cal, days = sp.calendar_and_days(feats.select("code", "date"))
     spans = sp.walk_forward_spans(days)
-    frame = with_day_index(feats, cal, days).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = with_day_index(feats, cal).persist(StorageLevel.MEMORY_AND_DISK)
     by_fold: dict[int, dict[str, sp.Span]] = {}
     for s in spans:
         by_fold.setdefault(s.fold, {})[s.role] = s
@@ -122,7 +125,7 @@ def train_walk_forward_models(spark: SparkSession, data_dir: str) -> DataFrame:
         def fit():
             train, test = by_fold[fold]["train"], by_fold[fold]["test"]
             model = lr.boosted_regressor(FEATURES).fit(days_of(train))
-            model = lr.save_pipeline(model, model_path(spark, f"gbt_walk_forward_{fold:02d}"))
+            model = lr.save_pipeline(model, model_path(spark, data_dir, f"gbt_walk_forward_{fold:02d}"))
             return model, _window_row(fold, days_of(train), model.transform(days_of(test)))
         return fit
 
@@ -164,7 +167,7 @@ def train_per_security_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge model per security on its own training days, stored as a table keyed by code; scores test bars."""
     frame = holdout_frame(spark, data_dir)
     coefs = lr.fit_ridge_per_series(frame.where(F.col("role") == "train"), FEATURES)
-    path = model_path(spark, "ridge_per_security")
+    path = model_path(spark, data_dir, "ridge_per_security")
     coefs.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     test = frame.where(F.col("role") == "test").select("code", "date", *FEATURES)
@@ -276,7 +279,7 @@ def feature_screening(spark: SparkSession, data_dir: str, fit_pct: float = 60, c
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     cal, days = sp.calendar_and_days(feats.select("code", "date"))
     fit_end, check_end = sp.holdout_cut(days, fit_pct), sp.holdout_cut(days, check_pct)
-    tagged = with_day_index(feats, cal, days).where(F.col("day_idx") < check_end).withColumn(
+    tagged = with_day_index(feats, cal).where(F.col("day_idx") < check_end).withColumn(
         "part", F.when(F.col("day_idx") < fit_end, "fit").otherwise("check")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     def screen(name: str):
@@ -307,7 +310,7 @@ def train_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
             gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
                                subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
             model = gbt.fit(part)
-            model.write().overwrite().save(model_path(spark, f"gbt_cv_{fold:02d}"))
+            model.write().overwrite().save(model_path(spark, data_dir, f"gbt_cv_{fold:02d}"))
             test = part.where("_check")
             r = split_pearson(model.transform(test)).collect()
             return (fold, part.where(~F.col("_check")).count(), test.count(), float(r[0]["pearson"]) if r else 0.0)
@@ -354,7 +357,7 @@ def research_cv_blend(spark: SparkSession, data_dir: str) -> DataFrame:
             gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
                                subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
             model = gbt.fit(part)
-            model.write().overwrite().save(model_path(spark, f"research_fold_{fold:02d}"))
+            model.write().overwrite().save(model_path(spark, data_dir, f"research_fold_{fold:02d}"))
             test = part.where("_check")
             r = split_pearson(model.transform(test).withColumn("role", F.lit("test"))).collect()
             return (fold, model, assembler, encoded), (fold, test.count(), float(r[0]["pearson"]) if r else 0.0)

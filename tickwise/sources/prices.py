@@ -34,8 +34,9 @@ def read_prices(
 ) -> DataFrame:
     """Read one or many price files into one DataFrame with the declared schema.
 
-    Parquet files are read by column with the schema's projection; CSV files
-    are read with a header and the declared schema (no inference pass).
+    Columns are matched by name, so files may order them differently; a CSV
+    file needs a header. A CSV value that does not fit its column's type is an
+    error in a session with ANSI mode, Spark's default.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -45,13 +46,7 @@ def read_prices(
     frames = []
     if parquet:
         frames.append(conform(spark.read.parquet(*parquet), schema))
-    if csv:
-        frames.append(
-            conform(
-                spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(csv),
-                schema,
-            )
-        )
+    frames += [conform(spark.read.option("header", True).csv(path), schema) for path in csv]
     if not frames:
         raise ValueError("no price files given")
     return reduce(DataFrame.unionByName, frames)
