@@ -79,10 +79,40 @@ def test_similar_lines_stay_once(spark):
         (4, f"{base[3]}\n{base[0]}", "d"), (5, None, "e"), (6, "", "f"), (8, changed, "g"), (None, base[4], "h"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
-    # all fingerprints are candidates here, so that only the edit distance decides
-    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs, max_bits=20, blocks=21).collect()}
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert found[1].text == f"{base[2]}\n\nshort line" and found[1].removed_lines == 1
     assert found[2].text == rows[0][1] and found[7].text == "" and found[8].text == ""
     assert found[4].text == base[3] and found[5].text is None and found[6].text == "" and found[None].text == base[4]
     assert {r.gone for r in found.values()} == set("abcdefgh")
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(60)]
+    lines = set()
+    for size in [5, 6, 9, 10, 14, 20, 35] * 4:
+        line = rng.choices(words, k=size)
+        lines.add(" ".join(line))
+        for _ in range(3):
+            changed = list(line)
+            for _ in range(rng.randint(1, size // 5 + 1)):
+                at = rng.randrange(len(changed))
+                changed[at : at + 1] = rng.choice([[], [rng.choice(words)], [changed[at], rng.choice(words)]])
+            if len(changed) >= 5:
+                lines.add(" ".join(changed))
+    lines = sorted(lines)
+    similar = {(a, b) for a in lines for b in lines if word_edits(a.split(), b.split()) <= max(len(a.split()), len(b.split())) // 5}
+    expected = plain_groups(lines, lambda a, b: (a, b) in similar)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.text for r in line_dedup.remove_repeated_lines(docs).collect() if r.text}
+    assert kept == set(expected.values())
