@@ -41,6 +41,18 @@ def test_documents_that_cross_blocks_keep_their_length(spark, scratch_dir):
         assert found == [("0", 0, 2), ("0", 3, 0), ("0", 4, 8), ("0", 13, 1), ("1", 0, 0), ("3", 0, 3)]
 
 
+def test_token_files_over_two_gigabytes_are_read_in_parts(spark, scratch_dir):
+    ids, path = (1 << 30) + (1 << 21), f"{scratch_dir}/large.bin"
+    with open(path, "wb") as file:  # zeros that take no disk, with three separators
+        file.truncate(2 * ids)
+        for at in (3, 1 << 30, ids - 1):
+            file.seek(2 * at)
+            file.write(b"\x09\x00")
+    assert token_counts.separator_blocks(spark, scratch_dir, 9).rdd.getNumPartitions() > 1
+    rows = token_counts.count_document_tokens(spark, scratch_dir, 9).collect()
+    assert sorted((r.first_token, r.n_tokens) for r in rows) == [(0, 3), (4, (1 << 30) - 4), ((1 << 30) + 1, ids - (1 << 30) - 2)]
+
+
 def test_shared_turns_are_rendered_once(spark):
     # invented conversations
     turns = [
