@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import struct
@@ -141,11 +142,38 @@ def test_quality_rejects_junk_and_keeps_odd_rows(spark):
     assert all(r.accepted for r in quality.score_quality(docs_of(spark, texts), ids.limit(0)).collect())
 
 
-def test_model_is_a_distribution():
-    counts = np.zeros(quality.CLASSES**quality.ORDER)
-    for grams in quality.text_grams("a small text with some words, and some more words"):
-        np.add.at(counts, grams, 1)
-    assert np.allclose(np.exp(quality.log_probabilities(counts)).reshape(-1, quality.CLASSES).sum(axis=1), 1, atol=1e-4)
+def test_perplexity_counts_all_other_trusted_text(spark):
+    texts = ["abab c", "ba ca", "ab 漢字", "ab x字", "abab c"]
+    trusted = range(3)
+
+    def cost(i):
+        padded = ["\n" * 6 + texts[j] for j in trusted if j != i]
+        count = lambda run: sum(t[: e].endswith(run) for t in padded for e in range(6, len(t) + 1))
+        size = sum(len(texts[j]) + 1 for j in trusted if j != i) + len(set("\n".join(texts[j] for j in trusted))) + 1
+        text, total = "\n" * 6 + texts[i], 0
+        for e in range(7, len(text) + 1):
+            p = (count(text[e - 1]) + 1) / size
+            for k in range(2, quality.ORDER + 1):
+                p = (count(text[e - k : e]) + quality.PRIOR * p) / (count(text[e - k : e - 1]) + quality.PRIOR)
+            total -= math.log(p)
+        return total
+
+    average = sum(cost(i) for i in trusted) / sum(len(texts[i]) for i in trusted)
+    rows = quality.score_quality(docs_of(spark, texts), spark.range(3).withColumnRenamed("id", "doc_id")).collect()
+    assert len(rows) == 5
+    for r in rows:
+        assert math.isclose(r.perplexity, math.exp((cost(r.doc_id) + quality.AVERAGE_CHARACTERS * average) / (len(r.text) + quality.AVERAGE_CHARACTERS)))
+
+
+def test_quality_tells_scrambled_text_in_any_script(spark):
+    # invented text, and the same letters in another order
+    rng = random.Random(5)
+    words = "рынок цена торги закрылись выше после ранних потерь при большом объёме".split()
+    good = [" ".join(rng.choices(words, k=40)) for _ in range(100)]
+    scrambled = " ".join("".join(rng.sample(w, len(w))) for w in good[0].split())
+    ids = spark.range(99).withColumnRenamed("id", "doc_id")
+    rows = {r.doc_id: r for r in quality.score_quality(docs_of(spark, [*good, scrambled]), ids).collect()}
+    assert rows[99].accepted and not rows[100].accepted
 
 
 def test_toxicity_on_held_out_documents(spark):

@@ -1,8 +1,8 @@
 """Quality filter: perplexity under a character n-gram model of trusted text.
 
-The model is an interpolated Kneser-Ney model with three discounts per order.
-Its unit is one of 32 character classes, so that its table of four-grams has a
-fixed size for any amount of text and can be sent to every task.
+The model is the table of how often runs of one to four characters occur in all
+trusted text. It grows with that text, so it stays a table. Documents are dealt
+into chunks, and each chunk's different runs are joined with the table.
 """
 
 from __future__ import annotations
@@ -10,147 +10,128 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.joins import id_side
+from tickwise.session import materialize
 
 ORDER = 4
-CLASSES = 32
+PRIOR = 5
 QUANTILE = 0.999
 AVERAGE_CHARACTERS = 100
 MIN_DOCUMENTS = 200
-CHARACTERS_AT_ONCE = 1 << 20
+CHUNK_CHARACTERS = 1 << 23
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def character_classes() -> np.ndarray:
-    """The class of each byte: a to z, capitals, digits, space, sentence marks, other marks, and two for non-ASCII."""
-    table = np.full(256, 30, np.uint8)
-    table[ord("a") : ord("z") + 1] = np.arange(26)
-    table[ord("A") : ord("Z") + 1] = 26
-    table[ord("0") : ord("9") + 1] = 27
-    table[[9, 10, 11, 12, 13, 32]] = 28
-    table[[ord(c) for c in ".,;:?'\"()-"]] = 29
-    table[128:] = 31
-    return table
+def text_grams(text: str | None) -> np.ndarray:
+    """Hashes of the runs that end at each character: row k has those of k + 1 characters.
 
-
-CLASS_OF = character_classes()
+    The text begins after line ends; the first column ends before the text.
+    """
+    if not text:
+        return np.empty((ORDER, 0), np.int64)
+    codes = np.frombuffer(("\n" * (2 * ORDER - 2) + text).encode("utf-32-le", "replace"), "<u4").astype(np.uint64) + np.uint64(1)
+    size = len(text) + 1
+    start = len(codes) - size
+    parts = [codes[start - k : start - k + size] * FACTORS[k] for k in range(ORDER)]
+    return np.cumsum(parts, axis=0, dtype=np.uint64).view(np.int64)
 
 
-def text_grams(text: str | None) -> Iterator[np.ndarray]:
-    """Numbers of a text's four-grams, in runs of bounded length; the text begins after white space."""
-    classes = CLASS_OF[np.frombuffer(b" " * (ORDER - 1) + (text or "").encode("utf-8", "replace"), np.uint8)]
-    for start in range(0, len(classes) - ORDER + 1, CHARACTERS_AT_ONCE):
-        run = classes[start : start + CHARACTERS_AT_ONCE + ORDER - 1].astype(np.int32)
-        yield sum(run[i : len(run) - ORDER + 1 + i] << (5 * (ORDER - 1 - i)) for i in range(ORDER))
+def _version() -> Column:
+    return F.xxhash64("doc_id", "text").alias("_version")
 
 
-def count_grams(texts: DataFrame) -> np.ndarray:
-    """How often each four-gram occurs in all of ``text``; each task sends the grams it has seen."""
+def count_grams(trusted: DataFrame) -> DataFrame:
+    """How often (``seen``) each ``gram`` of ``size`` characters occurs in all trusted text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                for grams in text_grams(text.as_py()):
-                    np.add.at(total, grams, 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
+            texts = [text_grams(t.as_py()) for t in batch["text"]]
+            for k in range(ORDER if texts else 0):
+                codes, grams = pd.factorize(np.concatenate([t[k] for t in texts]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), k + 1, np.int32)), pa.array(grams), pa.array(np.bincount(codes, minlength=len(grams)))], ["size", "gram", "seen"])
 
-    counts = np.zeros(CLASSES**ORDER)
-    summed = texts.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts[summed["gram"].to_numpy()] = summed["n"].to_numpy()
-    return counts
+    return trusted.select("text").mapInArrow(count, "size int, gram long, seen long").groupBy("size", "gram").agg(F.sum("seen").alias("seen"))
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken from counts of 0, 1, 2 and 3 or more, estimated from how many grams occur 1 to 4 times."""
-    n1, n2, n3, n4 = (max(1, int((counts == i).sum())) for i in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
+def chunk_grams(chunk: pa.Table) -> pa.Table:
+    """The different runs of all texts of a chunk."""
+    found = np.empty(0, np.int64)
+    for batch in chunk.to_batches(max_chunksize=256):
+        found = pd.unique(np.concatenate([found, *(text_grams(t.as_py()).ravel() for t in batch["text"])]))
+    return pa.table({"chunk": pa.array(np.full(len(found), chunk["chunk"][0].as_py(), np.int64)), "gram": found})
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each class's probability after the three before it, indexed by four-gram.
+def text_surprise(texts: DataFrame) -> DataFrame:
+    """``surprise`` (negative log-probability) and ``characters`` of every different text, by ``_version``.
 
-    The longest grams use their counts; shorter ones count the different
-    classes that come before them. Without any text all classes are equally likely.
-    """
-    lower = np.full(1, 1 / CLASSES)
-    for order in range(1, ORDER + 1):
-        if order == ORDER:
-            used = counts
-        else:
-            longer = counts.reshape(-1, CLASSES ** (order + 1)).sum(axis=0)
-            used = (longer.reshape(CLASSES, -1) > 0).sum(axis=0)
-        taken = discounts(used)[np.minimum(used, 3).astype(int)].reshape(-1, CLASSES)
-        used = used.reshape(-1, CLASSES)
-        total = used.sum(axis=1, keepdims=True)
-        backed = np.broadcast_to(lower, (len(used) * CLASSES // lower.size, lower.size)).reshape(-1, CLASSES) if order > 1 else np.full((1, CLASSES), 1 / CLASSES)
-        share = np.divide(np.maximum(used - taken, 0) + taken.sum(axis=1, keepdims=True) * backed, total, out=backed.copy(), where=total > 0)
-        lower = share.reshape(-1)
-    return np.log(lower).astype(np.float32)
-
-
-def average_surprise(counts: np.ndarray, logs: np.ndarray) -> float:
-    """Mean negative log-probability per character of the counted text."""
-    return float(-(counts @ logs) / counts.sum()) if counts.any() else float(np.log(CLASSES))
-
-
-def with_perplexity(docs: DataFrame, model: np.ndarray, average: float) -> DataFrame:
-    """Add ``perplexity`` of the whole text per character; null where there is no text.
-
-    Each text counts as followed by ``AVERAGE_CHARACTERS`` of ``average``
-    surprise, so that a text of a few words needs more than one odd word to
-    stand out. A column of that name in the input is replaced; all others are
-    kept.
+    A character follows a run with probability (longer + PRIOR * p) / (run +
+    PRIOR), where ``run`` and ``longer`` count the run without and with the
+    character, and p is its probability after a run shorter by one. What a
+    trusted text adds to the counts itself is taken off first.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = sent.value
-        for batch in batches:
-            values = []
-            for text in batch["text"]:
-                parts = [(len(grams), float(logs[grams].sum(dtype=np.float64))) for grams in text_grams(text.as_py())]
-                n = sum(x for x, _ in parts)
-                surprise = AVERAGE_CHARACTERS * average - sum(x for _, x in parts)
-                values.append(float(np.exp(surprise / (n + AVERAGE_CHARACTERS))) if n else None)
-            at = batch.schema.get_field_index("perplexity")
-            yield batch.set_column(at, batch.schema.field(at), pa.array(values, pa.float64()))
-
-    scored = docs.withColumn("perplexity", F.lit(None).cast("double"))
-    return scored.mapInArrow(score, scored.schema)
+    counts = materialize(count_grams(texts.where("trusted")))
+    total, different = counts.where("size = 1").agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
+
+    def score(chunk: pa.Table, model: pa.Table) -> pa.Table:
+        index, seen = pd.Index(model["gram"].to_numpy()), np.append(model["seen"].to_numpy(), 0)
+        rows = {}
+        for version, trusted, text in zip(chunk["_version"].to_pylist(), chunk["trusted"].to_pylist(), chunk["text"]):
+            grams = text_grams(text.as_py())
+            if version in rows or not grams.size:
+                continue
+            n = seen[index.get_indexer(grams.ravel())].reshape(grams.shape).astype(float)
+            own = 0
+            if trusted:
+                codes, _ = pd.factorize(grams.ravel())
+                n -= np.bincount(codes)[codes].reshape(grams.shape)
+                own = grams.shape[1]
+            p = (n[0, 1:] + 1) / (total - own + different + 1)
+            for k in range(1, ORDER):
+                p = (n[k, 1:] + PRIOR * p) / (n[k - 1, :-1] + PRIOR)
+            rows[version] = (-float(np.log(p).sum()), len(p))
+        return pa.table({"_version": pa.array(list(rows), pa.int64()), "surprise": pa.array([x for x, _ in rows.values()], pa.float64()), "characters": pa.array([n for _, n in rows.values()], pa.int64())})
+
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    dealt = texts.select(F.pmod("_version", F.lit(characters // CHUNK_CHARACTERS + 1)).alias("chunk"), "_version", "trusted", "text")
+    grams = dealt.groupBy("chunk").applyInArrow(chunk_grams, "chunk long, gram long")
+    model = grams.join(counts.select("gram", "seen"), "gram").select("chunk", "gram", "seen")
+    return dealt.groupBy("chunk").cogroup(model.groupBy("chunk")).applyInArrow(score, "_version long, surprise double, characters long")
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Add ``perplexity``, its language's ``threshold`` and ``accepted`` to every document.
 
     ``trusted_ids`` holds the ``doc_id`` of documents known to be good. All of
-    them are used: four fifths train the model, and the ``quantile`` of the
-    others' perplexities is each language's threshold. Languages with fewer
+    them train the model, and each is scored as if it had not. The ``quantile``
+    of their perplexities is each language's threshold. Languages with fewer
     than ``min_documents`` such documents, and documents without a language,
     share the threshold of all. Columns of these names in the input are
     replaced; all others are kept.
 
-    A document without text, or any document where there is no trusted text
-    to compare with, is accepted.
+    Perplexity is per character. Each text counts as followed by
+    ``AVERAGE_CHARACTERS`` of the trusted texts' mean surprise, so that a text
+    of a few words needs more than one odd word to stand out. An empty document
+    has none and is accepted, as is any document where there is no trusted text.
     """
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    trusted = docs.select("doc_id", "text", "lang").join(id_side(trusted_ids.select("doc_id").distinct()), "doc_id", "left_semi")
-    counts = count_grams(trusted.where(~held_out))
-    model = log_probabilities(counts)
-    average = average_surprise(counts, model)
-    known = with_perplexity(trusted.where(held_out).select("text", "lang"), model, average).where("perplexity is not null")
+    known = id_side(trusted_ids.select("doc_id").distinct()).withColumn("trusted", F.lit(True))
+    texts = docs.select("doc_id", "text", "lang", _version()).join(known, "doc_id", "left").withColumn("trusted", F.col("trusted").isNotNull())
+    scores = materialize(text_surprise(texts))
+    trusted = materialize(texts.where("trusted").select("_version", "lang").join(scores, "_version"))
+    average = trusted.agg(F.sum("surprise") / F.sum("characters")).first()[0] or 0.0
+    perplexity = F.exp((F.col("surprise") + AVERAGE_CHARACTERS * average) / (F.col("characters") + AVERAGE_CHARACTERS)).alias("perplexity")
     # one row for each language with enough documents, and one for all together
-    limits = known.rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"), F.count("*").alias("n"), F.grouping("lang").alias("all"))
+    limits = trusted.select("lang", perplexity).rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"), F.count("*").alias("n"), F.grouping("lang").alias("all"))
     limits = limits.where((F.col("all") == 1) | (F.col("lang").isNotNull() & (F.col("n") >= min_documents))).collect()
     threshold = F.lit(next((r.limit for r in limits if r["all"]), None)).cast("double")
     if by_language := [F.lit(x) for r in limits if not r["all"] for x in (r.lang, r.limit)]:
         threshold = F.coalesce(F.element_at(F.create_map(*by_language), F.col("lang")), threshold)
-    scored = with_perplexity(docs, model, average).withColumn("threshold", threshold)
+    found = id_side(scores.select("_version", perplexity))
+    scored = docs.drop("perplexity").withColumn("_version", _version()).join(found, "_version", "left").drop("_version").withColumn("threshold", threshold)
     return scored.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
 
 
