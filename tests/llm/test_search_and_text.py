@@ -165,6 +165,15 @@ def test_perplexity_counts_all_other_trusted_text(spark):
         assert math.isclose(r.perplexity, math.exp((cost(r.doc_id) + quality.AVERAGE_CHARACTERS * average) / (len(r.text) + quality.AVERAGE_CHARACTERS)))
 
 
+def test_each_language_has_its_own_threshold(spark):
+    rows = [(i, f"market price {i}", "en") for i in range(20)] + [(20, "цена рынка", "ru"), (21, "рынок", "ru"), (22, "prix", "fr"), (23, "prix", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality.score_quality(docs, spark.range(22).withColumnRenamed("id", "doc_id")).collect()}
+    highest = lambda ids: max(found[i].perplexity for i in ids)
+    assert found[0].threshold == highest(range(20)) < found[20].threshold == highest((20, 21))
+    assert found[22].threshold == found[23].threshold == highest(range(22))
+
+
 def test_quality_tells_scrambled_text_in_any_script(spark):
     # invented text, and the same letters in another order
     rng = random.Random(5)

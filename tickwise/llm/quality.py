@@ -22,7 +22,6 @@ ORDER = 4
 PRIOR = 5
 QUANTILE = 0.999
 AVERAGE_CHARACTERS = 100
-MIN_DOCUMENTS = 200
 CHUNK_CHARACTERS = 1 << 23
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -103,15 +102,14 @@ def text_surprise(texts: DataFrame) -> DataFrame:
     return dealt.groupBy("chunk").cogroup(model.groupBy("chunk")).applyInArrow(score, "_version long, surprise double, characters long")
 
 
-def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Add ``perplexity``, its language's ``threshold`` and ``accepted`` to every document.
 
     ``trusted_ids`` holds the ``doc_id`` of documents known to be good. All of
     them train the model, and each is scored as if it had not. The ``quantile``
-    of their perplexities is each language's threshold. Languages with fewer
-    than ``min_documents`` such documents, and documents without a language,
-    share the threshold of all. Columns of these names in the input are
-    replaced; all others are kept.
+    of their perplexities is each language's threshold. Documents without a
+    language, or in one without trusted documents, have the threshold of all.
+    Columns of these names in the input are replaced; all others are kept.
 
     Perplexity is per character. Each text counts as followed by
     ``AVERAGE_CHARACTERS`` of the trusted texts' mean surprise, so that a text
@@ -124,9 +122,9 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     trusted = materialize(texts.where("trusted").select("_version", "lang").join(scores, "_version"))
     average = trusted.agg(F.sum("surprise") / F.sum("characters")).first()[0] or 0.0
     perplexity = F.exp((F.col("surprise") + AVERAGE_CHARACTERS * average) / (F.col("characters") + AVERAGE_CHARACTERS)).alias("perplexity")
-    # one row for each language with enough documents, and one for all together
-    limits = trusted.select("lang", perplexity).rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"), F.count("*").alias("n"), F.grouping("lang").alias("all"))
-    limits = limits.where((F.col("all") == 1) | (F.col("lang").isNotNull() & (F.col("n") >= min_documents))).collect()
+    # one row for each language with trusted documents, and one for all together
+    limits = trusted.select("lang", perplexity).rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"), F.grouping("lang").alias("all"))
+    limits = limits.where((F.col("all") == 1) | F.col("lang").isNotNull()).collect()
     threshold = F.lit(next((r.limit for r in limits if r["all"]), None)).cast("double")
     if by_language := [F.lit(x) for r in limits if not r["all"] for x in (r.lang, r.limit)]:
         threshold = F.coalesce(F.element_at(F.create_map(*by_language), F.col("lang")), threshold)
