@@ -81,7 +81,7 @@ def test_similar_lines_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
     found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert found[1].text == f"{base[2]}\n\nshort line" and found[1].removed_lines == 1
-    assert found[2].text == rows[0][1] and found[7].text == "" and found[8].text == ""
+    assert found[2].text == f"{base[0]}\n{base[1]}" and found[2].removed_lines == 1 and found[7].text == "" and found[8].text == ""
     assert found[4].text == base[3] and found[5].text is None and found[6].text == "" and found[None].text == base[4]
     assert {r.gone for r in found.values()} == set("abcdefgh")
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
