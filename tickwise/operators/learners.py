@@ -25,7 +25,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +87,11 @@ def latent_boosted_regressor(features: Sequence[str], k: int = 8, label: str = "
     return Pipeline(stages=stages)
 
 
+def linear_regressor(features: Sequence[str], label: str = "label", penalty: float = 0.01) -> Pipeline:
+    """Assemble, scale, then linear regression with a squared penalty."""
+    return Pipeline(stages=_front(features) + [LinearRegression(featuresCol="features", labelCol=label, regParam=penalty)])
+
+
 def boosted_classifier(features: Sequence[str], label: str = "label", weight: str = "weight",
                        iterations: int = 30, depth: int = 5, seed: int = 7) -> Pipeline:
     """Boosted-tree binary classifier with per-row weights."""

@@ -56,6 +56,20 @@ def dedup_bars(stacked: DataFrame, keys: Sequence[str] = ("code", "date")) -> Da
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
+def latest_delivery(feed: DataFrame, keys: Sequence[str] = ("code", "date")) -> DataFrame:
+    """One row per bar, all of it from the delivery with the latest ``received_at``.
+
+    Of deliveries at the same time the greater close counts, then the greater
+    adjustment factor (nulls last), then the lower ``row_id``. The choice is a
+    ``min_by`` aggregate, which combines on the map side.
+    """
+    falling = [F.struct(v.isNull(), ~F.isnan(v), -v) for v in (F.col("close"), F.col("adjustment_factor"))]
+    values = [c for c in feed.columns if c not in keys]
+    order = F.struct(-F.unix_micros("received_at"), *falling, *(["row_id"] if "row_id" in values else []), *values)
+    picked = feed.groupBy(*keys).agg(F.min_by(F.struct(*values), order).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def append_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History followed by a batch of new bars; columns missing on either side become null."""
     return history.unionByName(batch, allowMissingColumns=True)
@@ -192,6 +206,7 @@ __all__ = [
     "distinct_rows",
     "union_sources",
     "dedup_bars",
+    "latest_delivery",
     "append_batch",
     "fill_missing",
     "date_range",

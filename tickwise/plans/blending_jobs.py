@@ -8,10 +8,10 @@ sort of :func:`tickwise.operators.ranking.daily_rank`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.columns import nan_to_null, safe_corr, zero_if_missing
+from tickwise.functions.columns import nan_to_null, safe_corr, safe_div, zero_if_missing
 from tickwise.operators import predictions as pr
 from tickwise.operators.ranking import daily_rank as rank_days
 from tickwise.plans.common import latest_predictions, table
@@ -80,3 +80,39 @@ def blend_pearson_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.count(F.lit(1)) >= 2, safe_corr(F.col("score"), F.col("target"))).alias("r"),
     )
     return daily.select("date", "rows", F.coalesce(F.col("r"), F.lit(0.0)).alias("pearson"))
+
+
+def scores_to_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blended scores per (date, code); of a model's predictions made at the same time, the greatest counts."""
+    weights = table(spark, data_dir, "blend_weights").select("model", nan_to_null("weight").alias("weight"))
+    weighted = weights.where(F.col("weight").isNotNull())
+    preds = table(spark, data_dir, "predictions").join(F.broadcast(weighted.select("model")), "model", "left_semi")
+    p = nan_to_null("prediction")
+    latest = preds.groupBy("model", "date", "code").agg(F.max_by(p, F.struct("scored_at", p.isNotNull(), p)).alias("prediction"))
+    return pr.weighted_blend(latest, weighted).where(F.col("score").isNotNull()).select("date", "code", "score")
+
+
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return of each feed day's best-ranked tenth over its worst-ranked tenth, and the Sharpe ratio so far.
+
+    Both ends are read off one distributed ranking, and only they are joined
+    with the labels. A missing label counts as no return.
+    """
+    truth = feed_truth_by_key(spark, data_dir)
+    scores = scores_to_trade(spark, data_dir).join(F.broadcast(truth.select("date").distinct()), "date", "left_semi")
+    ranked = rank_days(scores, "score")
+    days = ranked.groupBy("date").agg(F.count(F.lit(1)).alias("securities"))
+    tenth = F.greatest(F.lit(1), F.floor(F.col("securities") / 10))
+    ends = ranked.join(F.broadcast(days), "date").select(
+        "date", "code", "securities", (F.col("rank") < tenth).alias("long"), (F.col("rank") >= F.col("securities") - tenth).alias("short")
+    ).where("long or short")
+    gain = zero_if_missing("target")
+    daily = ends.join(truth, ["date", "code"], "left").groupBy("date").agg(
+        F.max("securities").alias("securities"),
+        F.avg(F.when(F.col("long"), gain)).alias("long_return"),
+        F.avg(F.when(F.col("short"), gain)).alias("short_return"),
+    ).withColumn("spread", F.col("long_return") - F.col("short_return"))
+    # one row per day: the window runs over the calendar
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    ratio = safe_div(F.avg("spread").over(so_far), F.stddev_pop("spread").over(so_far))
+    return daily.withColumn("sharpe", F.coalesce(ratio, F.lit(0.0)))

@@ -72,12 +72,17 @@ def zero_filled(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({k: zero_if_missing(k).cast(df.schema[k].dataType) for k in cols})
 
 
-def core_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys, the 21 core feature columns and the label, every gap as 0."""
-    df = with_core_features(adjusted_panel(spark, data_dir))
+def core_features_of(panel: DataFrame) -> DataFrame:
+    """Keys, the 21 core feature columns and the label of a bar panel, every gap as 0."""
+    df = with_core_features(adjusted_bars(panel.select("code", "date", *BAR_COLUMNS, "adjustment_factor", "target")))
     return zero_filled(df, CORE_FEATURES + ("target",)).select("code", "date", *CORE_FEATURES, "target")
 
 
+def core_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core features and labels of the primary bars, full repeats once."""
+    return core_features_of(bars(spark, data_dir, cols=("code", "date") + BAR_COLUMNS + ("adjustment_factor", "target")))
+
+
 def with_window_extras(df: DataFrame) -> DataFrame:
     df = ind.stochastic(df, 14, 3, 3)
     df = ind.sma(df, 60, out="grm_0")

@@ -21,6 +21,7 @@ from tickwise.operators import splits as sp
 from tickwise.operators.calendar import with_day_index
 from tickwise.plans.feature_jobs import CORE_FEATURES, core_features
 from tickwise.session import checkpoint_root
+from tickwise.sources.models import load_model, path_exists
 
 FEATURES = list(CORE_FEATURES)
 
@@ -99,11 +100,17 @@ def train_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, name: str = "gbt_holdout") -> DataFrame:
-    """Score every bar's core features with the saved model ``name`` (fitted first if it is not stored yet)."""
-    try:
-        model = PipelineModel.load(model_path(spark, data_dir, name))
-    except Exception:
-        model, _ = fit_holdout(spark, data_dir, name)
+    """Score every bar's core features with the saved model ``name``.
+
+    The model is fitted first if none is stored. One that is stored but can't
+    be loaded is an error.
+    """
+    root, _, _ = model_path(spark, data_dir, name).rpartition("/")
+    if path_exists(spark, f"{root}/{name}"):
+        model = load_model(root, name)
+    else:
+        model, frame = fit_holdout(spark, data_dir, name)
+        frame.unpersist()
     feats = core_features(spark, data_dir)
     return model.transform(feats).select("code", "date", "prediction")
 

@@ -44,6 +44,12 @@ def load_price_panel(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.parquet(out_path).select(*PANEL_COLUMNS, "source")
 
 
+def import_price_files(spark: SparkSession, paths: list[tuple[str, str]]) -> DataFrame:
+    """Every row of the given ``(source name, path)`` price files, repeats kept, tagged with its source."""
+    stacked = pn.union_sources([(name, read_prices(spark, path)) for name, path in paths])
+    return stacked.select(*PANEL_COLUMNS, "source")
+
+
 def security_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = [table(spark, data_dir, t).select("code", "date") for _, t in PRICE_FILES]
     stacked = frames[0].unionByName(frames[1]).unionByName(frames[2])

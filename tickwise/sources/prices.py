@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.schema import PRICE_SCHEMA, TABLE_SCHEMAS
+from tickwise.session import materialize
+from tickwise.sources.csv_files import read_csv, require_columns
 
 PARQUET_SUFFIXES = (".parquet", ".gzip")
 
@@ -19,14 +21,10 @@ def is_parquet_name(path: str) -> bool:
     return path.rstrip("/").lower().endswith(PARQUET_SUFFIXES)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project onto the declared schema: cast known columns, add missing ones as null."""
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+def conform(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """The columns of the declared schema, cast to its types; a missing one is an error that names it."""
+    require_columns(df.columns, schema, path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_prices(
@@ -34,19 +32,17 @@ def read_prices(
 ) -> DataFrame:
     """Read one or many price files into one DataFrame with the declared schema.
 
-    Columns are matched by name, so files may order them differently; a CSV
-    file needs a header. A CSV value that does not fit its column's type is an
-    error in a session with ANSI mode, Spark's default.
+    Columns are matched by name, so files may order them differently. A missing
+    column is an error, and so is a CSV value that doesn't fit its column's
+    type (see :func:`tickwise.sources.csv_files.read_csv`).
     """
     if isinstance(paths, str):
         paths = [paths]
     paths = list(paths)
-    parquet = [p for p in paths if is_parquet_name(p)]
-    csv = [p for p in paths if not is_parquet_name(p)]
-    frames = []
-    if parquet:
-        frames.append(conform(spark.read.parquet(*parquet), schema))
-    frames += [conform(spark.read.option("header", True).csv(path), schema) for path in csv]
+    frames = [
+        conform(spark.read.parquet(path), schema, path) if is_parquet_name(path) else read_csv(spark, path, schema)
+        for path in paths
+    ]
     if not frames:
         raise ValueError("no price files given")
     return reduce(DataFrame.unionByName, frames)
@@ -77,3 +73,17 @@ def write_panel(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .partitionBy("date")
         .parquet(path)
     )
+
+
+def merge_panel(spark: SparkSession, bars: DataFrame, path: str) -> None:
+    """Add the bars whose (code, date) the panel table at ``path`` lacks; its own rows stay as they are.
+
+    Only the dates of ``bars`` are read and rewritten, so the cost follows the
+    new bars and not the length of the history. Merging the same bars again
+    changes nothing. The new state of those dates is staged in the shared
+    checkpoint folder first, as a table can't be read while it is replaced.
+    """
+    dates = [r["date"] for r in bars.select("date").distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col("date").isin(dates))
+    new = bars.join(stored.select("code", "date"), ["code", "date"], "left_anti")
+    write_panel(materialize(stored.unionByName(new.select(stored.columns))), path)
