@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from helpers import assert_frames_match
+from tickwise.operators.panel import latest_delivery
 from tickwise.plans import blending_jobs as bj
 from tickwise.plans import stream_jobs as stj
 from tickwise.plans.common import table
@@ -94,7 +95,7 @@ def test_stream_features_batches_and_late_bars(spark, sf001, scratch_dir):
     whole = stj.stream_core_features(spark, sf001)
     cols = ["code", "date", "close", "ma_5", "ma_25", "ma_60", "div_ma", "zscore", "rsi", "volume_ratio"]
     assert_frames_match(streamed.select(*cols).toPandas(), whole.toPandas(), ["code", "date"])
-    late = spark.read.parquet(f"{run}/out/late_bars").agg(F.max("late_bars")).collect()[0][0]
+    late = spark.read.parquet(f"{run}/out/late_bars").select("code", "date").distinct().count()
     feed_bars = spark.read.parquet(f"{sf001}/daily_feed.parquet").select("code", "date").distinct().count()
     assert late > 0 and whole.count() + late == feed_bars
 
@@ -104,36 +105,46 @@ def test_stream_features_have_one_row_per_bar_whatever_its_row_id(spark, odd):
     assert found.count() == found.select("code", "date").distinct().count() > 0
 
 
-def test_corrections_count_and_late_bars_do_not(spark):
-    day, at = (lambda n: dt.date(2022, 1, n)), (lambda n: dt.datetime(2022, 1, n, 12))
-    # invented bars: (row id, code, date, received, close)
-    rows = [
-        ("a", 1, day(3), at(3), 10.0), ("b", 1, day(4), at(4), 11.0), ("a2", 1, day(3), at(6), 12.0),
-        ("c", 1, day(2), at(5), 9.0), ("d", 2, day(1), at(5), 5.0), ("d", 2, day(2), at(5), 6.0), ("d", 2, day(2), at(5), None),
-    ]
-    log = spark.createDataFrame(rows, "row_id string, code int, date date, received_at timestamp, close double")
-    tail = spark.createDataFrame([(2, day(1))], "code int, hist_last date")
-    kept, late = live.processed_deliveries(log, tail)
-    assert sorted((r.code, r.date.day, r.close) for r in kept.collect()) == [(1, 3, 12.0), (1, 4, 11.0), (2, 2, 6.0)]
-    assert sorted((r.code, r.date.day) for r in late.collect()) == [(1, 2), (2, 1)]
-
-
-def test_stream_features_match_batch_core_features_on_history(spark, sf001):
+def test_corrections_count_and_late_bars_do_not():
+    # invented bars: (code, date, received, close)
+    rows = [(1, 3, 3, 10.0), (1, 4, 4, 11.0), (1, 3, 6, 12.0), (1, 2, 5, 9.0), (2, 1, 5, 5.0), (2, 2, 5, 6.0), (2, 2, 5, None)]
+    history = {2: (1, live.HISTORY, 4.0)}
+    kept, late = [], []
+    for code in (1, 2):
+        bars = [history[c] for c in history if c == code] + [r[1:] for r in rows if r[0] == code]
+        frame = pd.DataFrame(bars, columns=["date", "received", "close"]).astype({"close": float})
+        series = None
+        for at in range(len(frame)):
+            series = live.merged_series(series, frame[at : at + 1])
+        pd.testing.assert_frame_equal(series, live.merged_series(None, frame))
+        late += [(code, r.date) for r in series[series["late"]].itertuples()]
+        kept += [(code, r.date, r.close) for r in series[~series["late"]].itertuples()]
+    assert kept == [(1, 3, 12.0), (1, 4, 11.0), (2, 2, 6.0)] and late == [(1, 2), (2, 1)]
+
+
+def test_stream_features_match_batch_core_features_on_history(spark, sf001, scratch_dir):
     """Features of the first feed day from history tails equal the batch features over the whole series."""
-    from tickwise.plans.feature_jobs import with_core_features, zero_filled, CORE_FEATURES
-    from tickwise.plans.common import adjusted_bars
+    from tickwise.plans.feature_jobs import core_features_of
 
     history = stj.bars(spark, sf001, "supplemental_prices")
     feed = spark.read.parquet(f"{sf001}/daily_feed.parquet")
     first_day = feed.agg(F.min("date")).collect()[0][0]
-    bars = feed.where(F.col("date") == first_day)
-    bars = bars.groupBy("row_id").agg(F.max_by(F.struct(*[c for c in feed.columns if c != "row_id"]),
-                                               F.col("received_at")).alias("r")).select("r.*")
-    got = live.feed_features(live.history_tail(history), bars).toPandas()
-    series = history.select(*live.SERIES_COLUMNS).unionByName(bars.select(*live.SERIES_COLUMNS))
-    want = zero_filled(with_core_features(adjusted_bars(series)), CORE_FEATURES)
-    want = want.where(F.col("date") == first_day).select("code", "date", *CORE_FEATURES).toPandas()
-    assert_frames_match(got, want, ["code", "date"], rel=1e-9)
+    bars = latest_delivery(feed.where(F.col("date") == first_day))
+    bars.withColumn("received_at", F.lit(dt.datetime(2022, 1, 4))).write.parquet(f"{scratch_dir}/feed")
+    got = live.run_stream_features(spark, history, f"{scratch_dir}/feed", *(f"{scratch_dir}/{x}" for x in ("state", "out", "ck")))
+    series = history.unionByName(bars.drop("received_at"), allowMissingColumns=True)
+    want = core_features_of(series).where(F.col("date") == first_day).drop("target")
+    assert_frames_match(got.select(want.columns).toPandas(), want.toPandas(), ["code", "date"], rel=1e-9)
+
+
+def test_fixed_live_ranking_batches_and_restart(spark, sf001, scratch_dir):
+    parts = split_by_time(spark, sf001, "daily_feed", "received_at", 4, f"{scratch_dir}/parts")
+    stage, history = f"{scratch_dir}/stage", stj.history_panel(spark, sf001)
+    folders = [f"{scratch_dir}/{x}" for x in ("state", "rankings", "ck")]
+    for some in (parts[:2], parts[2:]):
+        _staged(some, stage)
+        streamed = live.run_live(spark, history, stage, stj.fixed_scores(spark, sf001), *folders, max_files=1, decimals=9)
+    assert_frames_match(streamed.toPandas(), stj.live_ranking_fixed(spark, sf001).toPandas(), ["date", "code"])
 
 
 def test_live_ranking_stream_ranks_every_feed_bar(spark, sf001):

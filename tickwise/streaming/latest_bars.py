@@ -22,18 +22,19 @@ TABLE_COLUMNS = ("row_id", "date", "code", "close", "volume", "received_at", "la
 
 
 def latest_bars(deliveries: DataFrame) -> DataFrame:
-    """Per ``row_id``: latest delivery (ties: greater close, null last), delivery count and late flag.
+    """Per ``row_id``: latest delivery, delivery count and late flag.
 
-    The late flag is that of the first delivery (earliest arrival, then the
-    lower date and code).
+    Of deliveries at the same time the greater close counts, null last, then
+    the lower code. The late flag is that of the first delivery (earliest
+    arrival, then the lower code, then the earlier date).
     """
     earlier = Window.partitionBy("code").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     marked = deliveries.withColumn("_us", F.unix_micros("received_at")).withColumn(
         "_late", F.coalesce(F.max("date").over(earlier) > F.col("date"), F.lit(False))
     )
     best = F.struct("date", "code", "close", "volume", "received_at")
-    order = F.struct(F.col("received_at"), F.col("close").isNotNull(), F.col("close"))
-    first = F.struct(F.col("received_at"), F.col("date"), F.col("code"))
+    order = F.struct(F.col("received_at"), F.col("close").isNotNull(), F.col("close"), -F.col("code"))
+    first = F.struct(F.col("received_at"), F.col("code"), F.col("date"))
     agg = marked.groupBy("row_id").agg(
         F.max_by(best, order).alias("_b"),
         F.count(F.lit(1)).cast("int").alias("deliveries"),
