@@ -6,6 +6,7 @@ import math
 import os
 import random
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -101,6 +102,19 @@ def test_top_k_equals_all_inner_products(spark, at_once):
     assert maxscore.search_top_k(terms.limit(0), terms).count() == 0
 
 
+@pytest.mark.parametrize("shift", [0, -30, 30])
+def test_search_in_several_runs_keeps_the_best(shift):
+    rng = np.random.default_rng(3)
+    postings = rng.integers(-20, 20, (900, 40)) + shift
+    queries = np.concatenate([rng.integers(-9, 9, (6, 40)), np.zeros((1, 40), np.int64), np.full((1, 40), -5), np.full((1, 40), 5)])
+    shard = maxscore.ShardSearch(np.arange(9), queries, 10)
+    for start in range(0, 900, 100):
+        shard.add(np.arange(start, start + 100), postings[start : start + 100])
+    for q, (ids, scores) in enumerate(shard.best):
+        best = sorted((-int(queries[q] @ v), i) for i, v in enumerate(postings) if i != q)[:10]
+        assert list(zip(-scores, ids)) == best
+
+
 def plain_hits(words, items, window):
     hit, found = set(), set()
     for name, item in items:
@@ -142,27 +156,51 @@ def test_quality_rejects_junk_and_keeps_odd_rows(spark):
     assert all(r.accepted for r in quality.score_quality(docs_of(spark, texts), ids.limit(0)).collect())
 
 
-def test_perplexity_counts_all_other_trusted_text(spark):
-    texts = ["abab c", "ba ca", "ab 漢字", "ab x字", "abab c"]
-    trusted = range(3)
+def kneser_ney(texts):
+    """Probability of a character after a run of others, from plain counts of these texts."""
+    seen = [Counter(("\n" * 3 + t)[i : i + 4] for t in texts for i in range(len(t)))]
+    for _ in range(3):
+        seen.insert(0, Counter(run[1:] for run in seen[0]))
+
+    def off(size, n):
+        times = Counter(seen[size - 1].values())
+        return quality.discounts(*(times[k] for k in range(1, 5)))[min(n, 3) - 1]
+
+    def p(run):
+        size, counts = len(run), seen[len(run) - 1]
+        after = {r: n for r, n in counts.items() if r[:-1] == run[:-1]}
+        lower = p(run[1:]) if size > 1 else 1 / (len(seen[0]) + 1)
+        if not after:
+            return lower
+        kept = counts[run] - off(size, counts[run]) if run in counts else 0
+        return (kept + sum(off(size, n) for n in after.values()) * lower) / sum(after.values())
+
+    return p
+
+
+def test_perplexity_is_that_of_the_other_half(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("ab c漢", weights=[9, 6, 4, 2, 1], k=rng.randint(1, 90))) for _ in range(40)] + ["ab x字", "abab c"]
+    docs = docs_of(spark, texts)
+    half = {r.doc_id: r.v % 2 for r in docs.select("doc_id", quality._version().alias("v")).collect()}
+    models = {h: kneser_ney([texts[i] for i in range(40) if half[i] != h]) for h in (0, 1)}
 
     def cost(i):
-        padded = ["\n" * 6 + texts[j] for j in trusted if j != i]
-        count = lambda run: sum(t[: e].endswith(run) for t in padded for e in range(6, len(t) + 1))
-        size = sum(len(texts[j]) + 1 for j in trusted if j != i) + len(set("\n".join(texts[j] for j in trusted))) + 1
-        text, total = "\n" * 6 + texts[i], 0
-        for e in range(7, len(text) + 1):
-            p = (count(text[e - 1]) + 1) / size
-            for k in range(2, quality.ORDER + 1):
-                p = (count(text[e - k : e]) + quality.PRIOR * p) / (count(text[e - k : e - 1]) + quality.PRIOR)
-            total -= math.log(p)
-        return total
-
-    average = sum(cost(i) for i in trusted) / sum(len(texts[i]) for i in trusted)
-    rows = quality.score_quality(docs_of(spark, texts), spark.range(3).withColumnRenamed("id", "doc_id")).collect()
-    assert len(rows) == 5
+        text = "\n" * 3 + texts[i]
+        return -sum(math.log(models[half[i]](text[at : at + 4])) for at in range(len(texts[i])))
+
+    average = sum(map(cost, range(40))) / sum(len(texts[i]) for i in range(40))
+    rows = quality.score_quality(docs, spark.range(40).withColumnRenamed("id", "doc_id")).collect()
+    assert len(rows) == 42
     for r in rows:
-        assert math.isclose(r.perplexity, math.exp((cost(r.doc_id) + quality.AVERAGE_CHARACTERS * average) / (len(r.text) + quality.AVERAGE_CHARACTERS)))
+        expected = math.exp((cost(r.doc_id) + quality.AVERAGE_CHARACTERS * average) / (len(r.text) + quality.AVERAGE_CHARACTERS))
+        assert math.isclose(r.perplexity, expected, rel_tol=1e-5)
+
+
+def test_discounts_take_off_less_than_the_count():
+    assert quality.discounts(0, 0, 0, 0) == quality.USUAL_DISCOUNTS
+    one, two, more = quality.discounts(1000, 400, 220, 140)
+    assert 0 < one < two < more < 3
 
 
 def test_each_language_has_its_own_threshold(spark):

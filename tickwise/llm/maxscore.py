@@ -85,7 +85,9 @@ class ShardSearch:
         order = np.argsort(-bounds, kind="stable")
         # what the terms from each place on can still add
         rest = np.concatenate([np.cumsum(bounds[order][::-1])[::-1], [0]])
-        essential = max(int(np.searchsorted(-rest, -to_beat, side="right")), len(order) // 4)
+        # bounds can be negative, so look for the first place from which no vector gets there
+        hopeless = np.flatnonzero(rest < to_beat)
+        essential = min(len(order), max(int(hopeless[0]) if len(hopeless) else len(order), len(order) // 4))
         scores = postings[:, order[:essential]] @ query[order[:essential]]
         at = essential
         while True:
