@@ -63,6 +63,21 @@ def text_batches(texts: pa.Array, characters: int = CHARACTERS_AT_ONCE) -> Itera
         yield np.concatenate(found)
 
 
+def numbered_batches(texts: dict[int, pa.StringScalar], characters: int = CHARACTERS_AT_ONCE) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+    """Keys of some texts at a time, where each text starts, and the runs of them all."""
+    keys, starts, found, n = [], [], [], 0
+    for key, text in texts.items():
+        keys.append(key)
+        starts.append(n)
+        found.append(text_runs(text.as_py()))
+        n += len(found[-1])
+        if n >= characters:
+            yield keys, starts, np.concatenate(found)
+            keys, starts, found, n = [], [], [], 0
+    if n:
+        yield keys, starts, np.concatenate(found)
+
+
 def _version() -> Column:
     return F.xxhash64("doc_id", "text").alias("_version")
 
@@ -152,12 +167,15 @@ def text_surprise(texts: DataFrame) -> DataFrame:
 
     def score(chunk: pa.Table, rows: pa.Table) -> pa.Table:
         known = rows.select(["run", "kept", "total", "spare"]).to_pandas().set_index("run")
-        found = {}
-        for version, text in zip(chunk["_version"].to_pylist(), chunk["text"]):
-            if version not in found and chunk["half"][0].as_py() in ground and text.as_py():
-                runs = text_runs(text.as_py())
-                parts = [log_probabilities(runs[at : at + CHARACTERS_AT_ONCE], known, *ground[chunk["half"][0].as_py()]) for at in range(0, len(runs), CHARACTERS_AT_ONCE)]
-                found[version] = (-float(sum(x.sum() for x in parts)), len(runs))
+        found: dict[int, list[float]] = {}
+        if (half := chunk["half"][0].as_py()) in ground:
+            different = {v: text for v, text in zip(chunk["_version"].to_pylist(), chunk["text"]) if text.as_py()}
+            for versions, starts, runs in numbered_batches(different):
+                # most runs repeat: their probability is worked out once a batch
+                codes, once = pd.factorize(runs)
+                surprise = np.add.reduceat(-log_probabilities(once, known, *ground[half])[codes], starts)
+                for version, x, n in zip(versions, surprise.tolist(), np.diff([*starts, len(runs)]).tolist()):
+                    found[version] = [x, n]
         return pa.table({"_version": pa.array(list(found), pa.int64()), "surprise": pa.array([x for x, _ in found.values()], pa.float64()), "characters": pa.array([n for _, n in found.values()], pa.int64())})
 
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
