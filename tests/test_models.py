@@ -201,3 +201,10 @@ def test_research_blend_covers_the_last_test_block(spark, sf0001):
     # the blend scores every bar of the last fold's test block once
     assert got.loc[-1, "rows"] == got.loc[folds[-1], "rows"]
     assert got["pearson"].between(-1.0, 1.0).all()
+
+
+def test_percentiles_of_repeated_and_far_apart_values(spark):
+    values = [0.0] * 500 + [1e-300, 5.0, 5.0, 1e300, -1e300, 7.25] + [float(x) for x in range(1000, 1300)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    qs = (0.0, 0.1, 0.5, 0.62, 0.63, 0.9, 1.0)
+    np.testing.assert_allclose(exact_percentiles(df, "v", qs), np.percentile(values, [100 * q for q in qs]), rtol=1e-12)

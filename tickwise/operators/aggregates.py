@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import nan_to_null, safe_corr, safe_div
-from tickwise.operators.calendar import global_positions
+
+PARTS = 4096
 
 
 def security_universe(panel: DataFrame) -> DataFrame:
@@ -57,28 +58,49 @@ def correlation_matrix(panel: DataFrame, cols: Sequence[str] = ("target", "close
     return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.a", "p.b", "p.n", "p.corr")
 
 
-def exact_percentiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
-    """Exact percentiles with linear interpolation between order statistics.
+def order_statistics(vals: DataFrame, positions: Sequence[int]) -> dict[int, float]:
+    """The values of ``v`` at some zero-based positions in ascending order, without sorting.
 
-    The values are positioned by a distributed sort (no task holds them
-    all), and only the few order statistics needed reach the driver.
+    Each pass counts the values in equal parts of the range that holds a wanted
+    position, and goes on with the part that it falls in, from the least to the
+    greatest value there. A part of one value is the answer. So a pass shuffles
+    a few thousand counts, whatever the number of rows.
     """
+    least, greatest = vals.agg(F.min("v"), F.max("v")).first()
+    # range of values -> how many values are smaller, and the positions wanted in it
+    open_ranges = {(least, greatest): (0, sorted(set(positions)))}
+    found: dict[int, float] = {}
+    while open_ranges:
+        for low, high in [r for r in open_ranges if r[0] == r[1]]:
+            found |= dict.fromkeys(open_ranges.pop((low, high))[1], low)
+        if not open_ranges:
+            break
+        part = F.lit(None).cast("struct<low: double, part: int>")
+        for low, high in open_ranges:
+            share = F.try_divide(F.col("v") / 2 - low / 2, F.lit(high / 2 - low / 2))
+            place = F.least(F.floor(F.coalesce(share, F.lit(0.0)) * PARTS), F.lit(PARTS - 1)).cast("int")
+            part = F.when(F.col("v").between(low, high), F.struct(F.lit(low).alias("low"), place.alias("part"))).otherwise(part)
+        counts = vals.select("v", part.alias("p")).where("p is not null").groupBy("p").agg(F.count("*").alias("n"), F.min("v").alias("a"), F.max("v").alias("b"))
+        parts = sorted(counts.select("p.low", "a", "b", "n").collect())
+        narrower = {}
+        for (low, _), (smaller, wanted) in open_ranges.items():
+            for _, a, b, size in [p for p in parts if p[0] == low]:
+                if inside := [w for w in wanted if smaller <= w < smaller + size]:
+                    narrower[a, b] = smaller, inside
+                smaller += size
+        open_ranges = narrower
+    return found
+
+
+def exact_percentiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
+    """Exact percentiles with linear interpolation between order statistics."""
     vals = df.select(nan_to_null(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    positioned = global_positions(vals, [F.col("v")])
-    n = positioned.count()
+    n = vals.count()
     if n == 0:
         return [None for _ in qs]
-    wanted = {}
-    for q in qs:
-        h = q * (n - 1)
-        lo = int(h // 1)
-        hi = min(lo + 1, n - 1)
-        wanted[q] = (lo, hi, h - lo)
-    needed = sorted({i for lo, hi, _ in wanted.values() for i in (lo, hi)})
-    picked = dict(
-        positioned.where(F.col("position").isin(needed)).select("position", "v").collect()
-    )
-    return [picked[lo] + (picked[hi] - picked[lo]) * frac for lo, hi, frac in wanted.values()]
+    places = [(int(q * (n - 1)), q * (n - 1) % 1) for q in qs]
+    picked = order_statistics(vals, [i for at, _ in places for i in (at, min(at + 1, n - 1))])
+    return [picked[at] + (picked[min(at + 1, n - 1)] - picked[at]) * part for at, part in places]
 
 
 def approx_percentiles(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = 10_000) -> list[float | None]:

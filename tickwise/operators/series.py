@@ -3,9 +3,7 @@
 :func:`apply_per_series` hands every security's bars, sorted by date, to a
 pandas function through ``applyInPandas`` grouped by code; a group is one
 security, at most one bar per trading day. :func:`rolling_apply` runs a
-caller's aggregate over each full trailing window as a grouped-aggregate
-pandas UDF used as a window function, on the same per-security window as the
-built-in indicators.
+caller's aggregate over the full trailing windows of a security in one call.
 """
 
 from __future__ import annotations
@@ -14,12 +12,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
-
-from tickwise.functions.windows import series, trailing
 
 
 def apply_per_series(
@@ -38,17 +32,24 @@ def apply_per_series(
 
 
 def rolling_apply(
-    values: str | Column, fn: Callable[[np.ndarray], float], n: int, key: str = "code", order: str = "date"
-) -> Column:
-    """``fn`` of the current and ``n - 1`` earlier values of the series; null until the window is full."""
+    df: DataFrame, col: str, fn: Callable[[np.ndarray], np.ndarray], n: int, out: str, key: str = "code", order: str = "date"
+) -> DataFrame:
+    """Add ``out``: ``fn`` of the current and ``n - 1`` earlier values of each series, null until the window is full.
 
-    @pandas_udf(T.DoubleType())
-    def agg(v: pd.Series) -> float:
-        return float(fn(v.to_numpy(dtype=float)))
+    ``fn`` gets all full windows of a series at once, one per row, and returns
+    a value for each. Windows with a missing value have none.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        values, found = pdf[col].to_numpy(dtype=float), np.full(len(pdf), np.nan)
+        if len(pdf) >= n:
+            windows = np.lib.stride_tricks.sliding_window_view(values, n)
+            full = ~np.isnan(windows).any(axis=1)
+            found[n - 1 :][full] = fn(windows[full])
+        return pdf.assign(**{out: found})
 
-    col = F.col(values) if isinstance(values, str) else values
-    w = series(key, order)
-    return F.when(F.count(col).over(trailing(w, n)) == n, agg(col).over(trailing(w, n)))
+    fields = [f for f in df.schema.fields if f.name != out]
+    return apply_per_series(df.select(*[f.name for f in fields]), run, T.StructType([*fields, T.StructField(out, T.DoubleType())]), key, order)
 
 
 def drawdown(pdf: pd.DataFrame, col: str = "close") -> pd.DataFrame:
@@ -66,5 +67,6 @@ def drawdown(pdf: pd.DataFrame, col: str = "close") -> pd.DataFrame:
     )
 
 
-def mean_absolute_deviation(v: np.ndarray) -> float:
-    return float(np.mean(np.abs(v - v.mean()))) if len(v) else float("nan")
+def mean_absolute_deviation(windows: np.ndarray) -> np.ndarray:
+    """Of each row of ``windows``."""
+    return np.abs(windows - windows.mean(axis=-1, keepdims=True)).mean(axis=-1)

@@ -10,7 +10,7 @@ folds never shuffles the panel.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -125,21 +125,32 @@ def calendar_and_days(panel: DataFrame) -> tuple[DataFrame, int]:
     return cal, cal.count()
 
 
+def rows_in_spans(calendar: DataFrame, spans: Sequence[Span], role: str) -> dict[int, int]:
+    """Panel rows of each fold's ``role`` block, summed over the calendar."""
+    rows = {r["day_idx"]: r["rows"] for r in calendar.select("day_idx", "rows").collect()}
+    return {s.fold: sum(rows.get(day, 0) for day in range(s.lo, s.hi)) for s in spans if s.role == role}
+
+
+def keep_last_rows(assigned: DataFrame, calendar: DataFrame, spans: Sequence[Span], role: str, n: int) -> DataFrame:
+    """Keep the last ``n`` rows in (date, code) order of every fold's ``role`` block, or all of a smaller one."""
+    sizes = rows_in_spans(calendar, spans, role)
+    return trim_leading_rows(assigned, calendar, spans, role, {fold: max(0, size - n) for fold, size in sizes.items()})
+
+
 def trim_leading_rows(
-    assigned: DataFrame, calendar: DataFrame, spans: Sequence[Span], role: str, n: int
+    assigned: DataFrame, calendar: DataFrame, spans: Sequence[Span], role: str, n: int | Mapping[int, int]
 ) -> DataFrame:
-    """Drop the first ``n`` rows in (date, code) order of every fold's ``role`` block.
+    """Drop the first ``n`` rows (or ``n[fold]``) in (date, code) order of every fold's ``role`` block.
 
     A row's place in its block is the calendar's row offset of its day minus
     that of the block's first day, plus its rank by code inside the day. Only
-    days that start within the first ``n`` rows of a block need the in-day
-    rank; it is computed for those rows alone by a distributed sort.
+    the day that holds a block's first kept row needs the in-day rank; it is
+    computed for those rows alone by a distributed sort.
     """
-    first = spans_frame(calendar.sparkSession, [s for s in spans if s.role == role]).select(
-        "fold", F.col("lo").alias("_lo")
-    )
+    starts = [(s.fold, s.lo, n if isinstance(n, int) else n[s.fold]) for s in spans if s.role == role]
+    first = calendar.sparkSession.createDataFrame(starts, "fold int, _lo int, _n long")
     base = calendar.select(F.col("day_idx").alias("_lo"), F.col("row_offset").alias("_base"))
-    offsets = first.join(base, "_lo").select("fold", "_base")
+    offsets = first.join(base, "_lo").select("fold", "_base", "_n")
     rows = calendar.select("date", "row_offset", F.col("rows").alias("_rows"))
     in_role = F.col("role") == role
     block = (
@@ -148,13 +159,13 @@ def trim_leading_rows(
         .withColumn("_before", F.col("row_offset") - F.col("_base"))
     )
     cols = assigned.columns
-    kept = block.where(~in_role | (F.col("_before") >= n)).select(*cols)
-    partial = block.where(in_role & (F.col("_before") < n) & (F.col("_before") + F.col("_rows") > n))
+    kept = block.where(~in_role | (F.col("_before") >= F.col("_n"))).select(*cols)
+    partial = block.where(in_role & (F.col("_before") < F.col("_n")) & (F.col("_before") + F.col("_rows") > F.col("_n")))
     ranked = rank_within(
         partial.withColumn("_g", F.concat_ws("|", F.col("fold").cast("string"), F.col("date").cast("string"))),
         "_g", [F.col("code").asc()], out="_in_day",
     )
-    kept_partial = ranked.where(F.col("_before") + F.col("_in_day") >= n)
+    kept_partial = ranked.where(F.col("_before") + F.col("_in_day") >= F.col("_n"))
     return kept.unionByName(kept_partial.select(*cols))
 
 

@@ -20,4 +20,4 @@ def per_series_function(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_custom_aggregate(spark: SparkSession, data_dir: str, n: int = 14) -> DataFrame:
     """Mean absolute deviation of close over each full 14-bar window, as a caller-supplied aggregate."""
     panel = zero_filled_bars(spark, data_dir, cols=("code", "date", "close"))
-    return panel.select("code", "date", sr.rolling_apply("close", sr.mean_absolute_deviation, n).alias("mad"))
+    return sr.rolling_apply(panel, "close", sr.mean_absolute_deviation, n, out="mad").select("code", "date", "mad")
