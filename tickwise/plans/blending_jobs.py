@@ -82,14 +82,18 @@ def blend_pearson_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("date", "rows", F.coalesce(F.col("r"), F.lit(0.0)).alias("pearson"))
 
 
+def latest_scores(preds: DataFrame) -> DataFrame:
+    """Each model's latest prediction per (date, code); of those made at the same time, the greatest counts."""
+    p = nan_to_null("prediction")
+    return preds.groupBy("model", "date", "code").agg(F.max_by(p, F.struct("scored_at", p.isNotNull(), p)).alias("prediction"))
+
+
 def scores_to_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended scores per (date, code); of a model's predictions made at the same time, the greatest counts."""
     weights = table(spark, data_dir, "blend_weights").select("model", nan_to_null("weight").alias("weight"))
     weighted = weights.where(F.col("weight").isNotNull())
     preds = table(spark, data_dir, "predictions").join(F.broadcast(weighted.select("model")), "model", "left_semi")
-    p = nan_to_null("prediction")
-    latest = preds.groupBy("model", "date", "code").agg(F.max_by(p, F.struct("scored_at", p.isNotNull(), p)).alias("prediction"))
-    return pr.weighted_blend(latest, weighted).where(F.col("score").isNotNull()).select("date", "code", "score")
+    return pr.weighted_blend(latest_scores(preds), weighted).where(F.col("score").isNotNull()).select("date", "code", "score")
 
 
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

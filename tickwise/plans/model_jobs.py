@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -185,12 +185,10 @@ def params_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/params/{name}"
 
 
-def _assembled(frame: DataFrame, features=FEATURES) -> DataFrame:
-    """Feature vectors built once (assembled and scaled on all rows of ``frame``) and persisted."""
-    from pyspark.ml import Pipeline
-
+def _assembled(frame: DataFrame, features=FEATURES) -> tuple[DataFrame, PipelineModel]:
+    """``frame`` with feature vectors built once and persisted, and the fitted steps that build them."""
     front = Pipeline(stages=lr._front(features)).fit(frame)
-    return front.transform(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    return front.transform(frame).persist(StorageLevel.MEMORY_AND_DISK), front
 
 
 def _pick_best(rows: list[tuple], score_at: int) -> list[tuple]:
@@ -210,7 +208,7 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.regression import GBTRegressor
     from pyspark.ml.tuning import ParamGridBuilder
 
-    frame = _assembled(holdout_frame(spark, data_dir))
+    frame, _ = _assembled(holdout_frame(spark, data_dir))
     train, test = frame.where(F.col("role") == "train"), frame.where(F.col("role") == "test")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", subsamplingRate=0.8, seed=7)
     grid = (
@@ -257,7 +255,7 @@ def grid_search_tail_blocks(spark: SparkSession, data_dir: str, k: int = 4) -> D
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
     positioned = sp.positions(feats)
     spans = sp.tail_block_spans(positioned.count(), k)
-    folds = _assembled(sp.assign_position_folds(positioned, spans))
+    folds, _ = _assembled(sp.assign_position_folds(positioned, spans))
     gbt = GBTRegressor(featuresCol="features", labelCol="label", subsamplingRate=0.8, seed=7)
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [5, 10]).build()
     def block(fold: int):
@@ -310,14 +308,14 @@ def train_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwise.plans.split_jobs import purged_folds
 
     feats = core_features(spark, data_dir).withColumn("label", zero_if_missing("target"))
-    folds = _assembled(purged_folds(feats))
+    folds, front = _assembled(purged_folds(feats))
     def fold_fit(fold: int):
         def fit():
             part = folds.where(F.col("fold") == fold).withColumn("_check", F.col("role") == "test")
             gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
                                subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
             model = gbt.fit(part)
-            model.write().overwrite().save(model_path(spark, data_dir, f"gbt_cv_{fold:02d}"))
+            PipelineModel([*front.stages, model]).write().overwrite().save(model_path(spark, data_dir, f"gbt_cv_{fold:02d}"))
             test = part.where("_check")
             r = split_pearson(model.transform(test)).collect()
             return (fold, part.where(~F.col("_check")).count(), test.count(), float(r[0]["pearson"]) if r else 0.0)
@@ -364,7 +362,7 @@ def research_cv_blend(spark: SparkSession, data_dir: str) -> DataFrame:
             gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
                                subsamplingRate=0.8, validationIndicatorCol="_check", validationTol=0.0, seed=7)
             model = gbt.fit(part)
-            model.write().overwrite().save(model_path(spark, data_dir, f"research_fold_{fold:02d}"))
+            PipelineModel([assembler, model]).write().overwrite().save(model_path(spark, data_dir, f"research_fold_{fold:02d}"))
             test = part.where("_check")
             r = split_pearson(model.transform(test).withColumn("role", F.lit("test"))).collect()
             return (fold, model, assembler, encoded), (fold, test.count(), float(r[0]["pearson"]) if r else 0.0)
