@@ -116,3 +116,11 @@ def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = {r.text for r in line_dedup.remove_repeated_lines(docs).collect() if r.text}
     assert kept == set(expected.values())
+
+
+def test_form_letters_with_many_values_stay_once(spark):
+    # letters made up for the test: their rarest words are the values, which no two letters share
+    fixed = [f"w{i}" for i in range(48)]
+    letters = [" ".join(w for i in range(12) for w in [*fixed[4 * i : 4 * i + 4], f"value{n}x{i}"]) for n in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("removed_lines = 0").collect()] == [0]
