@@ -124,3 +124,8 @@ def test_form_letters_with_many_values_stay_once(spark):
     letters = [" ".join(w for i in range(12) for w in [*fixed[4 * i : 4 * i + 4], f"value{n}x{i}"]) for n in range(1000)]
     docs = spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string")
     assert [r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("removed_lines = 0").collect()] == [0]
+
+
+def test_words_of_all_documents_are_counted(spark):
+    docs = spark.createDataFrame([(i, "one\nOne two") for i in range(40)], "doc_id long, text string")
+    assert sorted(line_dedup.word_levels(docs))[-3:] == [0, 10, 12]
