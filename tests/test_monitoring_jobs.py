@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from time import process_time
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +50,22 @@ def test_drift_equals_counts_in_tenths_of_the_training_rows(spark, sf0001):
                 live = panel.loc[panel["month"] == month, name].to_numpy(float)
                 p, q = share(base), share(live)
                 assert row.rows == len(live) and row.psi == pytest.approx(((q - p) * np.log(q / p)).sum())
+
+
+def test_scores_of_a_security_with_late_bars_take_little_time():
+    # made-up bars: one a day, every tenth of them delivered three days late
+    days = pd.date_range("2022-01-03", periods=200)
+    late = np.where(np.arange(200) % 10 == 9, 3, 0)
+    received = days + pd.to_timedelta(12 + 24 * late, unit="h")
+    closes = 100.0 + np.arange(200) % 7
+    rows = pd.DataFrame({"code": 1, "date": days, "close": closes, "adjustment_factor": 1.0, "received": received})
+    times = []
+    for _ in range(3):
+        start = process_time()
+        found = mo.revised_scores(rows)
+        times.append(process_time() - start)
+    assert min(times) < 0.25
+    score = lambda known: known[-1] / known[-25:].mean() - 1
+    assert found["final"].to_numpy() == pytest.approx([score(closes[: i + 1]) for i in range(200)])
+    known = [closes[: i + 1][np.arange(i + 1) + late[: i + 1] <= i] for i in range(200)]
+    assert found["evening"].to_numpy() == pytest.approx([np.nan if late[i] else score(known[i]) for i in range(200)], nan_ok=True)

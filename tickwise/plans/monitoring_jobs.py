@@ -122,20 +122,25 @@ def revised_scores(rows: pd.DataFrame) -> pd.DataFrame:
     rows["past"] = rows["received"].isna()
     rows = rows.sort_values(["date", "past", "received", "missing", "close", "unset", "factor"], ascending=[True, True, True, False, True, False, True], kind="stable")
 
-    def score(known: pd.DataFrame, day: pd.Timestamp) -> float:
-        series = known[known["date"] <= day].drop_duplicates("date", keep="last")
-        scale = np.append(1.0, np.cumprod(series["factor"].to_numpy())[:-1])
-        closes = (series["close"].to_numpy() / np.where(scale == 0, np.nan, scale))[-MEAN_BARS:]
-        mean = np.nanmean(closes) if not np.isnan(closes).all() else 0.0
-        found = closes[-1] / mean - 1 if mean else 0.0
+    dates, received, past = rows["date"].to_numpy(), rows["received"].to_numpy(), rows["past"].to_numpy()
+    closes, factors = rows["close"].to_numpy(float), rows["factor"].to_numpy(float)
+
+    def score(known: np.ndarray) -> float:
+        last = known[np.append(dates[known[1:]] != dates[known[:-1]], True)]
+        scale = np.append(1.0, np.cumprod(factors[last])[:-1])[-MEAN_BARS:]
+        adjusted = closes[last[-MEAN_BARS:]] / np.where(scale == 0, np.nan, scale)
+        priced = adjusted[~np.isnan(adjusted)]
+        mean = priced.mean() if len(priced) else 0.0
+        found = adjusted[-1] / mean - 1 if mean else 0.0
         return 0.0 if np.isnan(found) else found
 
-    days = np.sort(rows.loc[~rows["past"], "date"].unique())
-    evening = []
+    days = np.unique(dates[~past])
+    evening, final = [], []
     for day in days:
-        known = rows["past"] | (rows["received"] < day + np.timedelta64(1, "D"))
-        evening.append(score(rows[known], day) if (known & ~rows["past"] & (rows["date"] == day)).any() else np.nan)
-    final = [score(rows, day) for day in days]
+        start, end = np.searchsorted(dates, day), np.searchsorted(dates, day, "right")
+        known = past[:end] | (received[:end] < day + np.timedelta64(1, "D"))
+        evening.append(score(np.flatnonzero(known)) if (known & ~past[:end])[start:].any() else np.nan)
+        final.append(score(np.arange(end)))
     return pd.DataFrame({"code": np.full(len(days), rows["code"].iloc[0]), "date": days, "evening": evening, "final": final})
 
 
