@@ -40,3 +40,19 @@ def test_every_feature_is_screened(spark, sf0001):
     rows = mj.feature_screening(spark, sf0001).collect()
     assert [r.feature for r in rows] == mj.FEATURES
     assert all(-1 <= r[c] <= 1 for r in rows for c in ("fit_pearson", "check_pearson")) and any(r.fit_pearson > 0 for r in rows)
+
+
+def test_research_folds_read_persisted_features_without_a_join(spark, sf0001, capsys, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    def fit(self, rows):
+        rows.explain()
+        raise Stopped
+
+    monkeypatch.setattr("pyspark.ml.regression.GBTRegressor.fit", fit)
+    monkeypatch.setattr("tickwise.operators.learners.run_concurrently", lambda spark, tasks: [task() for task in tasks])
+    with pytest.raises(Stopped):
+        mj.research_cv_blend(spark, sf0001)
+    before_features, found, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert found and "Join" not in before_features
