@@ -95,3 +95,9 @@ def test_wide_set_lookahead_reads_later_rows(spark, sf001):
     ahead = ahead.reset_index(drop=True)
     assert any("_lead_" in c for c in ahead.columns)
     assert _check_shifts(ahead, "lead", -1) == 27
+
+
+def test_wide_rows_are_not_shuffled(spark, sf0001, capsys):
+    fj.wide_features(spark, sf0001).explain()
+    after_indicators, found, _ = capsys.readouterr().out.partition("FlatMapGroupsInPandas")
+    assert found and "Exchange" not in after_indicators

@@ -155,8 +155,10 @@ def wide_base(panel: DataFrame, lookahead: bool = False) -> DataFrame:
     df = ind.weekday_features(df)
     keep = [c for c in df.columns if c not in ("code", "date")]
     shifts = {k: tuple(-n if lookahead else n for n in v) for k, v in WIDE_SHIFTS.items()}
-    out = rc.run_kernels(df, WIDE_KERNELS, keep=keep, lags=shifts)
-    out = out.withColumn("adx_prev_1", F.lag("adx", 1).over(ind.series()))
+    shifts["adx"] = tuple(dict.fromkeys((*shifts["adx"], 1)))
+    out = rc.run_kernels(df, WIDE_KERNELS, keep=keep, lags=shifts).withColumn("adx_prev_1", F.col("adx_lag_1"))
+    if lookahead:
+        out = out.drop("adx_lag_1")
     drop = [c for c in ("expected_dividend", "adjustment_factor", "supervision_flag", "row_id") if c in out.columns]
     return out.drop(*drop)
 
@@ -185,7 +187,7 @@ def wide_feature_names(df: DataFrame) -> list[str]:
 def wide_features(spark: SparkSession, data_dir: str, lookahead: bool = False) -> DataFrame:
     """The research set: 88 columns from code through the 14 smoothed means, every gap as 0, plus the label."""
     cols = ("code", "date", "open", "high", "low", "close", "volume", "target")
-    panel = bars(spark, data_dir, cols=cols)
-    full = with_label_encoding(wide_base(panel, lookahead).withColumn("s_avg", label_mean(F.col("target"))), "s_avg")
+    panel = bars(spark, data_dir, cols=cols).withColumn("s_avg", label_mean(F.col("target")))
+    full = with_label_encoding(wide_base(panel, lookahead), "s_avg")
     names = wide_feature_names(full)
     return zero_filled(full, names).select("code", "date", *names, "target")
