@@ -6,9 +6,11 @@ import math
 import os
 import random
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -203,6 +205,16 @@ def test_discounts_take_off_less_than_the_count():
     assert 0 < one < two < more < 3
 
 
+def test_long_chunks_take_little_memory():
+    texts = ["".join(random.Random(i).choices("abcde \n", k=50_000)) for i in range(60)]
+    chunk = pa.table({"chunk": [0] * 60, "half": pa.array([0] * 60, pa.int32()), "text": texts})
+    tracemalloc.start()
+    assert quality.chunk_runs(chunk).num_rows > 7**4
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+
+
 def test_each_language_has_its_own_threshold(spark):
     rows = [(i, f"market price {i}", "en") for i in range(20)] + [(20, "цена рынка", "ru"), (21, "рынок", "ru"), (22, "prix", "fr"), (23, "prix", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

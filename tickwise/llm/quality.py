@@ -25,7 +25,7 @@ ORDER = 4
 QUANTILE = 0.999
 AVERAGE_CHARACTERS = 100
 CHUNK_CHARACTERS = 1 << 24
-CHARACTERS_AT_ONCE = 1 << 21
+CHARACTERS_AT_ONCE = 1 << 18
 USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
