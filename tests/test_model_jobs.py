@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.operators import learners as lr
 from tickwise.plans import model_jobs as mj
 from tickwise.plans.feature_jobs import core_features
 from tickwise.plans.split_jobs import purged_folds
@@ -36,6 +37,15 @@ def test_grids_write_their_best_setting(spark, sf0001, job, model, names):
     assert stored == {n: float(best[0][n]) for n in names}
 
 
+def test_fits_run_few_tasks_a_pass(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(lr, "TASKS_PER_CORE", 1)
+    cores = spark.sparkContext.defaultParallelism
+    frame = mj.holdout_frame(spark, sf0001)
+    assembled, _ = mj._assembled(purged_folds(frame.drop("role")), ["fold", "role", "label"])
+    assert mj.training_rows(frame.repartition(3 * cores)).rdd.getNumPartitions() <= cores and assembled.rdd.getNumPartitions() <= cores
+    assert lr.in_few_partitions(spark.range(0, 100, 1, 50), 20_000_000).rdd.getNumPartitions() == 21
+
+
 def test_every_feature_is_screened(spark, sf0001):
     rows = mj.feature_screening(spark, sf0001).collect()
     assert [r.feature for r in rows] == mj.FEATURES
