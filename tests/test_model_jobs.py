@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tickwise.operators import learners as lr
@@ -37,6 +39,15 @@ def test_grids_write_their_best_setting(spark, sf0001, job, model, names):
     assert stored == {n: float(best[0][n]) for n in names}
 
 
+def test_first_trees_predict_like_a_model_of_fewer_rounds(spark):
+    rows = spark.range(500).selectExpr("id", "id % 17 / 17 as a", "id % 29 / 29 as b").withColumn("label", F.sin(9 * F.col("a")) * F.col("b"))
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    long, short = (GBTRegressor(maxIter=n, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, seed=7).fit(rows) for n in (6, 3))
+    for model, rounds in ((short, 3), (long, 6)):
+        found, expected = ([r.prediction for r in x.orderBy("id").collect()] for x in (mj.after_rounds(long, rows, rounds), model.transform(rows)))
+        assert found == pytest.approx(expected)
+
+
 def test_fits_run_few_tasks_a_pass(spark, sf0001, monkeypatch):
     monkeypatch.setattr(lr, "TASKS_PER_CORE", 1)
     cores = spark.sparkContext.defaultParallelism

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -24,6 +25,8 @@ from tickwise.session import checkpoint_root
 from tickwise.sources.models import load_model, path_exists
 
 FEATURES = list(CORE_FEATURES)
+# numbers of boosted trees that the grid searches compare
+TREE_COUNTS = (5, 10)
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -203,6 +206,21 @@ def _assembled(frame: DataFrame, keep: list[str], features=FEATURES) -> tuple[Da
     return front.stages[-1].transform(lr.in_few_partitions(rows, rows.count())), front
 
 
+def after_rounds(model: GBTRegressionModel, rows: DataFrame, rounds: int) -> DataFrame:
+    """``rows`` with the prediction of the model's first ``rounds`` trees.
+
+    A round of boosting depends on earlier ones only, so these are the
+    predictions of a model that is fitted with so many rounds.
+    """
+    if rounds == len(model.treeWeights):
+        return model.transform(rows)
+    total, scored = F.lit(0.0), rows
+    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights)):
+        scored = tree.setPredictionCol(f"_tree{i}").transform(scored)
+        total = total + F.col(f"_tree{i}") * weight
+    return scored.select(*rows.columns, total.alias("prediction"))
+
+
 def _pick_best(rows: list[tuple], score_at: int) -> list[tuple]:
     """Mark the highest score; ties go to the smaller settings in their column order."""
     best = max(range(len(rows)), key=lambda i: (rows[i][score_at], [-v for v in rows[i][:score_at]]))
@@ -216,31 +234,30 @@ def _write_best(spark: SparkSession, model: str, names: list[str], row: tuple) -
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid of boosted-tree settings, each fitted on the training days and scored by test Pearson."""
+    """Grid of boosted-tree settings, each fitted on the training days and scored by test Pearson.
+
+    Settings that differ only in their number of trees share one fit.
+    """
     from pyspark.ml.regression import GBTRegressor
     from pyspark.ml.tuning import ParamGridBuilder
 
-    frame, _ = _assembled(holdout_frame(spark, data_dir), ["role", "label"])
+    wide = holdout_frame(spark, data_dir)
+    frame, _ = _assembled(wide, ["role", "label"])
+    wide.unpersist()
     train, test = frame.where(F.col("role") == "train"), frame.where(F.col("role") == "test")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", subsamplingRate=0.8, seed=7)
-    grid = (
-        ParamGridBuilder()
-        .addGrid(gbt.maxDepth, [3, 5])
-        .addGrid(gbt.stepSize, [0.05, 0.1])
-        .addGrid(gbt.maxIter, [5, 10])
-        .build()
-    )
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max(TREE_COUNTS), subsamplingRate=0.8, seed=7)
+    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.stepSize, [0.05, 0.1]).build()
     # fitMultiple's iterator is thread-safe: each task fits and scores the next setting
     fits = gbt.fitMultiple(train, grid)
 
     def next_setting():
         i, model = next(fits)
         p = grid[i]
-        score = split_pearson(model.transform(test)).collect()[0]["pearson"]
-        return (p[gbt.maxDepth], float(p[gbt.stepSize]), p[gbt.maxIter], float(score))
+        scores = [(n, split_pearson(after_rounds(model, test, n)).collect()[0]["pearson"]) for n in TREE_COUNTS]
+        return [(p[gbt.maxDepth], float(p[gbt.stepSize]), n, float(score)) for n, score in scores]
 
-    rows = lr.run_concurrently(spark, [next_setting] * len(grid))
-    rows = _pick_best(sorted(rows), 3)
+    found = lr.run_concurrently(spark, [next_setting] * len(grid))
+    rows = _pick_best(sorted(row for rows in found for row in rows), 3)
     best = next(r for r in rows if r[-1])
     _write_best(spark, "gbt_holdout", ["max_depth", "step_size", "max_iter"], best[:3])
     schema = "max_depth int, step_size double, max_iter int, score double, best boolean"
