@@ -277,7 +277,10 @@ def r_squared(scored: DataFrame, pred: str = "prediction", label: str = "label")
 
 
 def grid_search_tail_blocks(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Boosted-tree grid scored by mean R-squared over the four tail blocks; the best setting is written."""
+    """Boosted-tree grid scored by mean R-squared over the four tail blocks; the best setting is written.
+
+    Settings that differ only in their number of trees share one fit.
+    """
     from pyspark.ml.regression import GBTRegressor
     from pyspark.ml.tuning import ParamGridBuilder
 
@@ -285,14 +288,15 @@ def grid_search_tail_blocks(spark: SparkSession, data_dir: str, k: int = 4) -> D
     positioned = sp.positions(feats)
     spans = sp.tail_block_spans(positioned.count(), k)
     folds, _ = _assembled(sp.assign_position_folds(positioned, spans), ["fold", "role", "label"])
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", subsamplingRate=0.8, seed=7)
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [5, 10]).build()
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max(TREE_COUNTS), subsamplingRate=0.8, seed=7)
+    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).build()
+
     def block(fold: int):
         def fit_grid():
             train = folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
             test = folds.where((F.col("fold") == fold) & (F.col("role") == "test"))
-            return [((grid[i][gbt.maxDepth], grid[i][gbt.maxIter]), r_squared(model.transform(test)))
-                    for i, model in gbt.fitMultiple(train, grid)]
+            return [((grid[i][gbt.maxDepth], n), r_squared(after_rounds(model, test, n)))
+                    for i, model in gbt.fitMultiple(train, grid) for n in TREE_COUNTS]
         return fit_grid
 
     scores: dict[tuple, list[float]] = {}
