@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.operators import learners as lr
 from tickwise.plans import model_jobs as mj
 from tickwise.plans import production_jobs as pj
 from tickwise.plans.feature_jobs import core_features_of
@@ -48,6 +50,13 @@ def test_blend_scores_every_model_and_misses_none(spark, sf0001, scratch_dir):
         pj.saved_blend(spark, data)
 
 
+def test_eight_small_models_are_fitted_at_once(spark):
+    together = Barrier(8, timeout=20)
+    tasks = [together.wait] * 8
+    assert sorted(lr.run_concurrently(spark, tasks, lr.fits_at_once(900_000))) == list(range(8))
+    assert lr.fits_at_once(50_000_000) == lr.FIT_PARALLELISM
+
+
 def test_tuned_settings_arrive_in_the_saved_model(spark, sf0001, scratch_dir):
     found = {r.param: r for r in pj.train_tuned_model(spark, sf0001).collect()}
     current = {r.param: r.value for r in best_params_latest(spark, sf0001).where("model = 'gbt_holdout'").collect()}
